@@ -215,3 +215,41 @@ def change_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
     to_compare = compare.needs_content_check(counted)
     diff = compare.content_diff(to_compare, c.multiplicities(to_compare))
     return compare.change_verdict(counted, diff)
+
+
+# Run history ----------------------------------------------------------------
+
+from snapgate.operators import history  # noqa: E402
+
+
+def rowcount_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rowcount_history(Tables(spark, tables_dir).run_log)
+
+
+def drift_band_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return history.drift_band_backtest(history.rowcount_history(t.run_log), registry.registry(t.dataset_configs))
+
+
+def xmin_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.xmin_regressions(Tables(spark, tables_dir).run_log)
+
+
+def late_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.late_runs(Tables(spark, tables_dir).run_log)
+
+
+def duplicate_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.duplicate_runs(Tables(spark, tables_dir).run_log)
+
+
+def change_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.change_frequency(Tables(spark, tables_dir).run_log)
+
+
+def top_changing_datasets(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return history.top_changing_datasets(history.change_frequency(Tables(spark, tables_dir).run_log), k)
+
+
+def run_sessions(spark: SparkSession, tables_dir: str, gap_hours: float = history.DEFAULT_SESSION_GAP_HOURS) -> DataFrame:
+    return history.run_sessions(Tables(spark, tables_dir).run_log, gap_hours)

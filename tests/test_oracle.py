@@ -7,7 +7,7 @@ import os
 import pytest
 
 from snapgate import jobs
-from snapgate.operators import catalog_sql, compare_sql, registry_sql
+from snapgate.operators import catalog_sql, compare_sql, history_sql, registry_sql
 from tests.conftest import assert_same_rows, data_root, duck_for
 
 CASES = {
@@ -35,6 +35,14 @@ CASES = {
     "change_verdict": (jobs.change_verdict, compare_sql.CHANGE_VERDICT_SQL),
     "read_snapshot": (jobs.read_snapshot, compare_sql.READ_SNAPSHOT_SQL),
     "comparable_projection": (jobs.comparable_projection, compare_sql.COMPARABLE_PROJECTION_SQL),
+    "rowcount_history": (jobs.rowcount_history, history_sql.ROWCOUNT_HISTORY_SQL),
+    "drift_band_backtest": (jobs.drift_band_backtest, history_sql.DRIFT_BAND_BACKTEST_SQL),
+    "xmin_regressions": (jobs.xmin_regressions, history_sql.XMIN_REGRESSIONS_SQL),
+    "late_runs": (jobs.late_runs, history_sql.LATE_RUNS_SQL),
+    "duplicate_runs": (jobs.duplicate_runs, history_sql.DUPLICATE_RUNS_SQL),
+    "change_frequency": (jobs.change_frequency, history_sql.CHANGE_FREQUENCY_SQL),
+    "top_changing_datasets": (jobs.top_changing_datasets, history_sql.TOP_CHANGING_DATASETS_SQL),
+    "run_sessions": (jobs.run_sessions, history_sql.RUN_SESSIONS_SQL),
 }
 
 
