@@ -253,3 +253,258 @@ def top_changing_datasets(spark: SparkSession, tables_dir: str, k: int = 20) ->
 
 def run_sessions(spark: SparkSession, tables_dir: str, gap_hours: float = history.DEFAULT_SESSION_GAP_HOURS) -> DataFrame:
     return history.run_sessions(Tables(spark, tables_dir).run_log, gap_hours)
+
+
+# Access -------------------------------------------------------------------
+
+from snapgate.functions.timefmt import wall_time  # noqa: E402
+from snapgate.operators import access, freshness, tracker  # noqa: E402
+
+
+def current_grantees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return access.current_grantees(Tables(spark, tables_dir).role_grants)
+
+
+def wanted_grantees(spark: SparkSession, tables_dir: str, sensitive: tuple[str, ...] = ()) -> DataFrame:
+    return access.wanted_grantees(Context(spark, tables_dir).active, sensitive)
+
+
+def _grant_inputs(c: Context):
+    active = c.active
+    return access.wanted_grantees(active), access.published_tables(active, c.t.table_listing)
+
+
+def grant_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    wanted, tables = _grant_inputs(c)
+    return access.grant_diff(wanted, access.current_grantees(c.t.role_grants), tables)
+
+
+def reconcile_grants(spark: SparkSession, tables_dir: str, plan_path: str | None = None) -> DataFrame:
+    """The grant/revoke/owner plan for every published table; written to
+    ``plan_path`` (Parquet, replaced) when given."""
+    c = Context(spark, tables_dir)
+    wanted, tables = _grant_inputs(c)
+    plan = access.reconcile_plan(
+        access.grant_diff(wanted, access.current_grantees(c.t.role_grants), tables),
+        catalog.owner_drift(c.active, c.t.table_listing),
+    )
+    if plan_path:
+        plan.write.mode("overwrite").parquet(plan_path)
+        return spark.read.parquet(plan_path)
+    return plan
+
+
+def grant_plan_fixpoint(spark: SparkSession, tables_dir: str, max_rounds: int = 10) -> DataFrame:
+    """Apply the grant plan until it is empty; the final grants of every published table."""
+    c = Context(spark, tables_dir)
+    wanted, tables = _grant_inputs(c)
+    keys = ["table_schema", "table_name"]
+    state = (
+        c.t.role_grants.join(tables, keys, "left_semi")
+        .select(*keys, "grantee", "privilege_type")
+        .dropDuplicates()
+    )
+    for _ in range(max_rounds):
+        plan = access.grant_diff(wanted, access.current_grantees(state), tables)
+        if plan.isEmpty():
+            return state
+        # Each round's state is checkpointed, cutting the lineage of the loop.
+        state = access.apply_grant_plan(state, plan).checkpoint()
+    raise RuntimeError(f"grant plan did not reach a fixpoint in {max_rounds} rounds")
+
+
+def privilege_level_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    wanted, tables = _grant_inputs(c)
+    return access.privilege_level_drift(wanted, c.t.role_grants, tables)
+
+
+def grantee_access_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    wanted, tables = _grant_inputs(c)
+    return access.grantee_access_summary(wanted, c.t.role_grants, tables)
+
+
+# Tracker -------------------------------------------------------------------
+
+
+def tracker_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return tracker.tracker_upsert(t.xmin_tracker, t.run_log)
+
+
+def orphan_tracker_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    keys = c.active.select(F.col("account").alias("table_owner"), "table_name")
+    return c.t.xmin_tracker.join(keys, ["table_owner", "table_name"], "left_anti").select(
+        "table_owner", "table_name", "recorded", "data_last_updated"
+    )
+
+
+def orphan_published_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    published = c.active.select(F.col("viewer_schema").alias("table_schema"), "table_name")
+    orphans = (
+        c.t.table_listing.filter(F.col("table_schema").startswith("viewer_"))
+        .join(published, ["table_schema", "table_name"], "left_anti")
+        .select("table_schema", "table_name", "tableowner")
+        .dropDuplicates(["table_schema", "table_name"])
+    )
+    return orphans.join(c.stats().select("table_schema", "table_name", "row_count"), ["table_schema", "table_name"], "left").fillna(
+        {"row_count": 0}
+    )
+
+
+def rows_since_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source rows written after the row-version mark the tracker stored."""
+    c = Context(spark, tables_dir)
+    act = c.active.select("account", "table_name")
+    stored = c.t.xmin_tracker.select(
+        F.col("table_owner").alias("account"), "table_name", F.col("xmin_num").alias("stored_xmin")
+    ).dropDuplicates(["account", "table_name"])
+    subject = act.join(stored, ["account", "table_name"], "left")
+    lookup = subject.withColumnRenamed("account", "table_schema")
+    from snapgate.sizing import broadcast_within
+
+    rows = c.t.table_rows.select("table_schema", "table_name", "row_version").join(
+        broadcast_within(lookup, c.registry_rows), ["table_schema", "table_name"]
+    )
+    counts = rows.groupBy("table_schema", "table_name").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.sum(
+            F.when(F.col("stored_xmin").isNull() | (F.col("row_version") > F.col("stored_xmin")), 1).otherwise(0)
+        ).alias("newer_rows"),
+    )
+    return (
+        subject.join(counts.withColumnRenamed("table_schema", "account"), ["account", "table_name"], "left")
+        .fillna({"newer_rows": 0, "total_rows": 0})
+        .select("account", "table_name", "stored_xmin", F.col("newer_rows").cast("long"), F.col("total_rows").cast("long"))
+    )
+
+
+def tracker_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    act = c.active.select("account", "table_name", F.col("viewer_schema").alias("table_schema"))
+    listed = catalog.listed_tables(c.t.table_listing)
+    stored = c.t.xmin_tracker.select(
+        F.col("table_owner").alias("account"), "table_name", F.col("row_count").alias("tracker_rows")
+    ).dropDuplicates(["account", "table_name"])
+    subject = act.join(listed, ["table_schema", "table_name"], "left_semi").join(stored, ["account", "table_name"])
+    counts = c.stats().select("table_schema", "table_name", F.col("row_count").alias("published_rows"))
+    return (
+        subject.join(counts, ["table_schema", "table_name"], "left")
+        .fillna({"published_rows": 0})
+        .filter(~F.col("tracker_rows").eqNullSafe(F.col("published_rows")))
+        .select("account", "table_name", "tracker_rows", "published_rows")
+    )
+
+
+def dataset_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    act = c.active
+    presence = catalog.table_presence(act, c.t.table_listing).drop("compare_schema")
+    audit = c.audit().select("account", "table_name", F.col("state").alias("registration"))
+    src = c.stats().select(F.col("table_schema").alias("account"), "table_name", F.col("row_count").alias("source_rows"))
+    tr = c.t.xmin_tracker.select(
+        F.col("table_owner").alias("account"),
+        "table_name",
+        "data_last_updated",
+        F.col("recorded").alias("tracker_recorded"),
+    ).dropDuplicates(["account", "table_name"])
+    return (
+        act.select("account", "table_name", "viewer_schema", "compare_schema")
+        .join(presence, ["account", "table_name"], "left")
+        .join(audit, ["account", "table_name"], "left")
+        .join(src, ["account", "table_name"], "left")
+        .join(tr, ["account", "table_name"], "left")
+        .fillna({"source_rows": 0})
+        .select(
+            "account",
+            "table_name",
+            "viewer_schema",
+            "compare_schema",
+            "source_exists",
+            "target_exists",
+            "registration",
+            F.col("source_rows").cast("long"),
+            "data_last_updated",
+            "tracker_recorded",
+        )
+    )
+
+
+def self_compared_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Datasets compared with themselves, and whether the source really differs
+    from its published table (multiset comparison)."""
+    c = Context(spark, tables_dir)
+    selfc = c.active.filter(F.col("compare_schema") == F.col("account")).select(
+        "account",
+        "table_name",
+        "viewer_schema",
+        F.when(F.coalesce("dept_managed_etl", F.lit(False)), F.lit("DEPT_MANAGED")).otherwise(F.lit("NO_SHARES")).alias("reason"),
+    )
+    listed = catalog.listed_tables(c.t.table_listing)
+    real = (
+        selfc.join(listed.withColumnRenamed("table_schema", "account"), ["account", "table_name"], "left_semi")
+        .join(listed.withColumnRenamed("table_schema", "viewer_schema"), ["viewer_schema", "table_name"], "left_semi")
+        .select("account", "table_name", F.col("viewer_schema").alias("compare_schema"))
+    )
+    strict = compare.content_diff_strict(real, c.multiplicities(real))
+    return selfc.join(strict.select("account", "table_name", F.col("changed").alias("published_differs")), ["account", "table_name"], "left").select(
+        "account", "table_name", "reason", "published_differs"
+    )
+
+
+# Freshness ------------------------------------------------------------------
+
+
+def default_as_of(t: Tables):
+    """The latest recorded run: a data-derived 'now' that keeps results repeatable."""
+    return t.run_log.agg(F.max("recorded")).first()[0]
+
+
+def catalog_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    return freshness.catalog_match(c.active, c.t.metadata_catalog)
+
+
+def portal_item_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    return freshness.portal_item_match(c.active, c.t.portal_items)
+
+
+def freshness_updates(spark: SparkSession, tables_dir: str, catalog_updates: bool = True, outbox_path: str | None = None) -> DataFrame:
+    c = Context(spark, tables_dir)
+    act = c.active
+    out = freshness.freshness_updates(
+        spark,
+        freshness.changed_runs(c.t.run_log, act),
+        freshness.catalog_match(act, c.t.metadata_catalog),
+        freshness.portal_item_match(act, c.t.portal_items),
+        catalog_updates,
+    )
+    if outbox_path:
+        out.write.mode("overwrite").parquet(outbox_path)
+        return spark.read.parquet(outbox_path)
+    return out
+
+
+def stamp_revise_date(spark: SparkSession, tables_dir: str, date_text: str | None = None) -> DataFrame:
+    """Stamp every portal document; by default with the latest run's New York wall time."""
+    t = Tables(spark, tables_dir)
+    if date_text is None:
+        as_of = default_as_of(t)
+        date_text = spark.range(1).select(wall_time(spark, F.lit(as_of).cast("timestamp"))).first()[0]
+    return freshness.stamp_revise_date(t.portal_items, date_text)
+
+
+def portal_revise_date_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    matches = freshness.portal_item_match(c.active, c.t.portal_items)
+    return freshness.portal_revise_date_audit(spark, matches, c.t.portal_items, c.t.xmin_tracker)
+
+
+def stale_datasets(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    c = Context(spark, tables_dir)
+    return freshness.stale_datasets(c.active, c.t.xmin_tracker, as_of or default_as_of(c.t), days)

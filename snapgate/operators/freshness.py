@@ -10,6 +10,7 @@ table holds them, every row marked as a dry run.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,10 @@ from snapgate.operators.catalog import DEFAULT_DATABASE
 
 FEATURE_SERVICE = "Feature Service"
 
+# The XML helpers run in Python workers; ship them with the task so workers
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(X)
+
 
 def catalog_aliases(active: DataFrame, db: str = DEFAULT_DATABASE) -> DataFrame:
     """(account, table_name, alias_rank, alias): the paths people write for a dataset."""
@@ -192,10 +197,12 @@ def stamp_revise_date(portal_items: DataFrame, date_text: str) -> DataFrame:
     """Each item's metadata document with its revise date set to ``date_text``;
     revise_date is read back from the new document.  Runs as Arrow batches."""
 
+    stamp_series, revise_date_series = X.stamp_series, X.revise_date_series
+
     def stamp_batches(batches):
         for pdf in batches:
-            stamped = X.stamp_series(pdf["metadata_xml"], date_text)
-            yield pdf.assign(metadata_xml=stamped, revise_date=X.revise_date_series(stamped))[["id", "metadata_xml", "revise_date"]]
+            stamped = stamp_series(pdf["metadata_xml"], date_text)
+            yield pdf.assign(metadata_xml=stamped, revise_date=revise_date_series(stamped))[["id", "metadata_xml", "revise_date"]]
 
     docs = portal_items.filter(F.col("metadata_xml").isNotNull()).select("id", "metadata_xml")
     return docs.mapInPandas(stamp_batches, _STAMPED)
@@ -204,9 +211,11 @@ def stamp_revise_date(portal_items: DataFrame, date_text: str) -> DataFrame:
 def revise_dates(portal_items: DataFrame) -> DataFrame:
     """(id, revise_date) read from each item's metadata document."""
 
+    revise_date_series = X.revise_date_series
+
     def read_batches(batches):
         for pdf in batches:
-            yield pdf.assign(revise_date=X.revise_date_series(pdf["metadata_xml"]))[["id", "revise_date"]]
+            yield pdf.assign(revise_date=revise_date_series(pdf["metadata_xml"]))[["id", "revise_date"]]
 
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("revise_date", T.StringType())])
     return portal_items.select("id", "metadata_xml").mapInPandas(read_batches, schema)
