@@ -22,10 +22,16 @@ class Context:
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self._registry_rows: int | None = None
+        self._active: DataFrame | None = None
 
     @property
     def active(self) -> DataFrame:
-        return registry.active(self.t.dataset_configs)
+        """Active registry rows, pinned once per job (a reliable checkpoint of a
+        registry-sized table) so that the many checks built on it share one
+        small scan instead of re-deriving the registry in every branch."""
+        if self._active is None:
+            self._active = registry.active(self.t.dataset_configs).checkpoint()
+        return self._active
 
     @property
     def registry_rows(self) -> int:
@@ -508,3 +514,35 @@ def portal_revise_date_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_datasets(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     c = Context(spark, tables_dir)
     return freshness.stale_datasets(c.active, c.t.xmin_tracker, as_of or default_as_of(c.t), days)
+
+
+# Preflight -------------------------------------------------------------------
+
+from snapgate.plans import preflight as preflight_plan  # noqa: E402
+
+
+def _preflight(c: Context, table_rows: DataFrame | None = None) -> DataFrame:
+    return preflight_plan.preflight_checks(
+        c.active,
+        c.t.table_listing,
+        c.t.column_listing,
+        c.t.table_rows if table_rows is None else table_rows,
+        c.t.sde_registry,
+        c.t.gdb_items,
+        catalog.geodatabase_version(c.t.sde_version),
+        c.registry_rows,
+    )
+
+
+def preflight_checks(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """The preflight report, written as a table (``report_path`` or a fresh
+    folder under the checkpoint root) and read back."""
+    from snapgate.session import scratch_folder
+
+    path = report_path or scratch_folder(spark, "preflight")
+    _preflight(Context(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def account_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return preflight_plan.account_status_summary(_preflight(Context(spark, tables_dir)))
