@@ -546,3 +546,75 @@ def preflight_checks(spark: SparkSession, tables_dir: str, report_path: str | No
 
 def account_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preflight_plan.account_status_summary(_preflight(Context(spark, tables_dir)))
+
+
+# Publishing pass -----------------------------------------------------------
+
+from snapgate.plans import publish as publish_plan  # noqa: E402
+from snapgate.plans import publishing  # noqa: E402
+from snapgate.session import scratch_folder  # noqa: E402
+
+DEFAULT_RUN_ID = "manual__snapgate"
+
+
+def stage_snapshots(spark: SparkSession, tables_dir: str, work_dir: str | None = None, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    c = Context(spark, tables_dir)
+    root = work_dir or scratch_folder(spark, "pass")
+    _, summary = publish_plan.stage_snapshots(spark, c.active, c.t.table_listing, c.t.table_rows, root, run_id, c.registry_rows)
+    return summary
+
+
+def publish_snapshots(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run_id: str = DEFAULT_RUN_ID, force=()
+) -> DataFrame:
+    c = Context(spark, tables_dir)
+    root = work_dir or scratch_folder(spark, "pass")
+    report = _preflight(c)
+    store = publish_plan.PublishedStore(spark, f"{root}/published", base_rows=c.t.table_rows)
+    return publish_plan.publish_snapshots(report, c.active, c.t.table_listing, c.t.table_rows, store, run_id, c.registry_rows, force)
+
+
+def publish_all_datasets(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run_id: str = DEFAULT_RUN_ID, as_of=None, force=()
+) -> DataFrame:
+    c = Context(spark, tables_dir)
+    root = work_dir or scratch_folder(spark, "pass")
+    as_of = as_of or default_as_of(c.t)
+    out = publishing.run_pass(spark, c.t, c.active, c.registry_rows, root, run_id, as_of, force)
+    path = f"{root}/outcomes/run={run_id}"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def publish_one_dataset(
+    spark: SparkSession,
+    tables_dir: str,
+    account: str | None = None,
+    table: str | None = None,
+    work_dir: str | None = None,
+    run_id: str = DEFAULT_RUN_ID,
+    as_of=None,
+    force: bool = False,
+) -> DataFrame:
+    """The pass for one dataset; by default the compared dataset with the largest source."""
+    c = Context(spark, tables_dir)
+    if account is None or table is None:
+        pick = _largest_active_pair(c)
+        account, table = (pick[0], pick[2]) if pick else ("", "")
+    root = work_dir or scratch_folder(spark, "pass")
+    one = c.active.filter((F.col("account") == account) & (F.col("table_name") == table))
+    forced = [(account, table)] if force else []
+    as_of = as_of or default_as_of(c.t)
+    out = publishing.run_pass(spark, c.t, one, c.registry_rows, root, run_id, as_of, forced)
+    path = f"{root}/outcomes/run={run_id}"
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def record_run_facts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, catalog_updates: bool = True) -> DataFrame:
+    c = Context(spark, tables_dir)
+    return publishing.record_run_facts(spark, c.t, c.active, work_dir or scratch_folder(spark, "record"), catalog_updates)
+
+
+def tracker_incremental_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None, to_ts=None) -> DataFrame:
+    return publishing.tracker_incremental_merge(spark, Tables(spark, tables_dir), work_dir or scratch_folder(spark, "merge"), to_ts)

@@ -208,6 +208,21 @@ def stamp_revise_date(portal_items: DataFrame, date_text: str) -> DataFrame:
     return docs.mapInPandas(stamp_batches, _STAMPED)
 
 
+def stamp_documents(docs: DataFrame) -> DataFrame:
+    """Stamp (id, metadata_xml, date_text) rows, each with its own date."""
+    stamp_one, revise_date_series = X.stamp, X.revise_date_series
+
+    def stamp_batches(batches):
+        for pdf in batches:
+            stamped = [
+                stamp_one(d, t) if isinstance(d, str) else None for d, t in zip(pdf["metadata_xml"], pdf["date_text"])
+            ]
+            pdf = pdf.assign(metadata_xml=stamped)
+            yield pdf.assign(revise_date=revise_date_series(pdf["metadata_xml"]))[["id", "metadata_xml", "revise_date"]]
+
+    return docs.select("id", "metadata_xml", "date_text").mapInPandas(stamp_batches, _STAMPED)
+
+
 def revise_dates(portal_items: DataFrame) -> DataFrame:
     """(id, revise_date) read from each item's metadata document."""
 
