@@ -618,3 +618,78 @@ def record_run_facts(spark: SparkSession, tables_dir: str, work_dir: str | None
 
 def tracker_incremental_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None, to_ts=None) -> DataFrame:
     return publishing.tracker_incremental_merge(spark, Tables(spark, tables_dir), work_dir or scratch_folder(spark, "merge"), to_ts)
+
+
+# Streaming -----------------------------------------------------------------
+
+from snapgate.streaming import run_log as run_stream  # noqa: E402
+
+
+def _run_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_stream.read_run_log_stream(spark, tables_dir.rstrip("/"), file_glob="run_log.parquet")
+
+
+def run_log_stream_tracker(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    root = work_dir or scratch_folder(spark, "stream-tracker")
+    return run_stream.stream_tracker(spark, _run_log_stream(spark, tables_dir), t.xmin_tracker, root)
+
+
+def run_hourly_activity(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    return run_stream.hourly_activity(spark, _run_log_stream(spark, tables_dir), work_dir or scratch_folder(spark, "stream-hourly"))
+
+
+def stream_run_sessions(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    return run_stream.sessions(spark, _run_log_stream(spark, tables_dir), work_dir or scratch_folder(spark, "stream-sessions"))
+
+
+def stream_freshness_outbox(spark: SparkSession, tables_dir: str, work_dir: str | None = None, catalog_updates: bool = True) -> DataFrame:
+    c = Context(spark, tables_dir)
+    act = c.active
+    return run_stream.freshness_outbox(
+        spark,
+        _run_log_stream(spark, tables_dir),
+        act,
+        freshness.catalog_match(act, c.t.metadata_catalog),
+        freshness.portal_item_match(act, c.t.portal_items),
+        work_dir or scratch_folder(spark, "stream-outbox"),
+        catalog_updates,
+    )
+
+
+# Estimates -----------------------------------------------------------------
+
+from snapgate.operators import estimates  # noqa: E402
+
+
+def approx_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_rows(Tables(spark, tables_dir).table_rows)
+
+
+def snapshot_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.snapshot_fingerprint(Tables(spark, tables_dir).table_rows)
+
+
+def approx_content_diff(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    c = Context(spark, tables_dir)
+    pairs = c.pairs()
+    tagged = compare.tagged_rows(c.t.table_rows, compare.side_map(pairs, c.t.column_listing), c.registry_rows)
+    return estimates.approx_content_diff(pairs, tagged, fraction, seed)
+
+
+def approx_freshness_lag_quantiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    c = Context(spark, tables_dir)
+    return estimates.approx_freshness_lag_quantiles(c.active, c.t.xmin_tracker, as_of or default_as_of(c.t))
+
+
+# Learned signals -------------------------------------------------------------
+
+from snapgate.operators import learning  # noqa: E402
+
+
+def learned_rowcount_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.learned_rowcount_band(history.rowcount_history(Tables(spark, tables_dir).run_log))
+
+
+def change_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.change_likelihood(Tables(spark, tables_dir).run_log)
