@@ -47,10 +47,12 @@ def stage_snapshots(
     path = f"{root}/stage/run={run_id}"
     rows = table_rows.join(broadcast_within(keys, 2 * registry_rows), TABLE_KEY, "left_semi")
     rows.write.mode("overwrite").partitionBy(*TABLE_KEY).parquet(path)
+    staged_schema = rows.schema
     VersionedTable(spark, f"{root}/stage_index").write(
         spark.createDataFrame([(run_id, path)], "run_id string, path string"), {"run_id": run_id, "path": path}
     )
-    staged = spark.read.parquet(path)
+    # An explicit schema also reads a run that staged no rows.
+    staged = spark.read.schema(staged_schema).parquet(path)
     summary = (
         keys.join(table_stats(staged), TABLE_KEY, "left")
         .select(*TABLE_KEY, F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"), "high_water")
@@ -82,8 +84,10 @@ class PublishedStore:
         if entries is None:
             return base
         paths = [r["path"] for r in entries.select("path").distinct().collect()]
+        schema = self.base_rows.select(*cols).schema.add("run", "string") if self.base_rows is not None else None
+        reader = self.spark.read.option("basePath", f"{self.root}/data")
         written = (
-            self.spark.read.option("basePath", f"{self.root}/data").parquet(*paths)
+            (reader.schema(schema) if schema is not None else reader).parquet(*paths)
             .join(F.broadcast(entries.select(*TABLE_KEY, "run_id").withColumnRenamed("run_id", "run")), [*TABLE_KEY, "run"], "left_semi")
             .select(*cols)
         )
@@ -96,8 +100,9 @@ class PublishedStore:
         run's new version of the tables in ``expected`` (table key, rows), verify
         the counts, then commit.  Returns (table key, rows_written)."""
         path = self.data_path(run_id)
-        rows.select(*TABLE_KEY, *DATA_COLUMN_NAMES).write.mode("overwrite").partitionBy(*TABLE_KEY).parquet(path)
-        written = self.spark.read.parquet(path).groupBy(*TABLE_KEY).agg(F.count(F.lit(1)).alias("written"))
+        out = rows.select(*TABLE_KEY, *DATA_COLUMN_NAMES)
+        out.write.mode("overwrite").partitionBy(*TABLE_KEY).parquet(path)
+        written = self.spark.read.schema(out.schema).parquet(path).groupBy(*TABLE_KEY).agg(F.count(F.lit(1)).alias("written"))
         check = expected.join(written, TABLE_KEY, "left").withColumn("written", F.coalesce("written", F.lit(0)).cast("long"))
         bad = check.filter(F.col("written") != F.col("rows")).limit(5).collect()
         if bad:

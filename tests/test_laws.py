@@ -197,6 +197,7 @@ def test_change_likelihood_beats_global_rate_on_held_out_runs(spark, sf001):
 def test_publish_round_trip_and_rerun(spark, sf001):
     root = tempfile.mkdtemp(prefix="pass-")
     out1 = jobs.publish_all_datasets(spark, sf001, work_dir=root, run_id="r1")
+    first_outcome = rows_of(out1)
     c = jobs.Context(spark, sf001)
     store = PublishedStore(spark, f"{root}/published", base_rows=c.t.table_rows)
     published = out1.filter("published").join(c.active.select("account", "table_name", "viewer_schema"), ["account", "table_name"])
@@ -206,7 +207,7 @@ def test_publish_round_trip_and_rerun(spark, sf001):
         assert src.exceptAll(pub).count() == 0 and pub.exceptAll(src).count() == 0
     tracker_before = rows_of(spark.read.parquet(_current(root, "tracker")))
     out2 = jobs.publish_all_datasets(spark, sf001, work_dir=root, run_id="r1")
-    assert rows_of(out1) == rows_of(out2)
+    assert first_outcome == rows_of(out2)
     assert rows_of(spark.read.parquet(_current(root, "tracker"))) == tracker_before
 
 
