@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog checks; see registry_sql."""
+"""Expected-result SQL (DuckDB dialect) for the catalog checks; see registry_sql."""
 
 from snapgate.operators.registry_sql import ACTIVE_CTE
 

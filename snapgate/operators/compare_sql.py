@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for table statistics and content comparison.
+"""Expected-result SQL (DuckDB dialect) for table statistics and content comparison.
 
 The content queries state the comparison with SQL set operations per dataset
 (``EXCEPT`` for the one-way distinct difference, ``EXCEPT ALL`` both ways for

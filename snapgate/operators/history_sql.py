@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for run-history queries, stated with plain
+"""Expected-result SQL (DuckDB dialect) for run-history queries, stated with plain
 per-dataset window functions."""
 
 from snapgate.operators.registry_sql import REGISTRY_CTE

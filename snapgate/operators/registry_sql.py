@@ -1,4 +1,4 @@
-r"""Reference SQL (DuckDB dialect) for the registry queries.
+r"""Expected-result SQL (DuckDB dialect) for the registry queries.
 
 Each constant states, in plain SQL over the input tables registered as views
 under their own names, what the matching operator returns.  The tests run both

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables."""
+"""Each query against its expected-result SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ def _dir(name: str) -> str:
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_expected_sql(spark, name, folder):
     tables_dir = _dir(folder)
     fn, sql = CASES[name]
     want = duck_for(tables_dir).execute(sql).fetchall()
