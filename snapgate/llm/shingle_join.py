@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgate.llm.graph import components
-from snapgate.llm.ordering import settle
+from snapgate.llm.ordering import settle, with_rank
 from snapgate.sizing import bounded_broadcast
 
 WORDS = 5  # in a shingle
@@ -195,17 +195,19 @@ def _prefix_pairs(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = sets.join(bounded_broadcast(roots.toDF("set_key", "root")), "set_key", "left")
     postings = rooted.withColumn("root", F.coalesce("root", "set_key"))
     across = postings.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    crossing = across.filter("low < high").select("shingle")
+    # Numbers take half the room of hashes.  Beyond 2**32 they are shared, which
+    # adds candidates and loses none, because the join below uses them throughout.
+    crossing = with_rank(across.filter("low < high").select("shingle"), ["shingle"], "number")
+    crossing = crossing.withColumn("number", F.expr("cast(number % 4294967296 - 2147483648 AS int)"))
     shared = (
         postings.join(crossing, "shingle")
-        .distinct()
         .groupBy("set_key", "root")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "shingle"))).alias("found"))
+        .agg(F.array_sort(F.collect_set(F.struct("place", "number"))).alias("found"))
     )
     sizes = prefixes.groupBy("set_key").agg(F.first("n_shingles").alias("size"), F.first("matches").alias("matches"), F.first("base").alias("base"))
     side = (
         shared.join(sizes, "set_key")
-        .select("set_key", "root", "size", "matches", F.col("found.shingle").alias("found"), F.expr("filter(found, f -> f.place < base).shingle").alias("keys"))
+        .select("set_key", "root", "size", "matches", F.col("found.number").alias("found"), F.expr("filter(found, f -> f.place < base).number").alias("keys"))
         .checkpoint()
         .withColumn("key", F.explode("keys"))
         .drop("keys")
