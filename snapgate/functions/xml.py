@@ -17,7 +17,7 @@ REVISE_PATH = ("dataIdInfo", "idCitation", "date", "reviseDate")
 def _parse(text: str):
     parser = ET.XMLParser(target=ET.TreeBuilder(insert_comments=True, insert_pis=True))
     try:
-        return ET.fromstring(text.encode("utf-8"), parser=parser)
+        return ET.fromstring(text, parser=parser)
     except (ET.ParseError, ValueError, UnicodeError):
         return None
 

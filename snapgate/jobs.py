@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgate.operators import catalog, compare, registry, snapshots
+from snapgate.session import scratch_folder
 from snapgate.sources.tables import Tables
+from snapgate.sources.versioned import VersionedTable, is_folder
 
 
 class Context:
@@ -58,15 +60,22 @@ class Context:
         return compare.multiplicities(tagged)
 
 
+def _write_table(spark: SparkSession, df: DataFrame, path: str | None, purpose: str) -> DataFrame:
+    """Writes ``df`` to ``path`` or a fresh folder under the checkpoint root, and reads it back."""
+    path = path or scratch_folder(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 # Registry ------------------------------------------------------------------
 
 
 def load_registry(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Usable configs with derived key, activity, shares and schemas.  Quarantined
-    configs go to ``quarantine_path`` (Parquet, replaced) when given."""
+    configs are written with their reason to ``quarantine_path`` (Parquet,
+    replaced) or a fresh folder under the checkpoint root."""
     t = Tables(spark, tables_dir)
-    if quarantine_path:
-        registry.quarantined(t.dataset_configs).write.mode("overwrite").parquet(quarantine_path)
+    _write_table(spark, registry.quarantined(t.dataset_configs), quarantine_path, "quarantine")
     return registry.load_registry(t.dataset_configs)
 
 
@@ -275,33 +284,32 @@ def wanted_grantees(spark: SparkSession, tables_dir: str, sensitive: tuple[str,
     return access.wanted_grantees(Context(spark, tables_dir).active, sensitive)
 
 
-def _grant_inputs(c: Context):
+def _grant_inputs(c: Context, sensitive: tuple[str, ...] = ()):
     active = c.active
-    return access.wanted_grantees(active), access.published_tables(active, c.t.table_listing)
+    return access.wanted_grantees(active, sensitive), access.published_tables(active, c.t.table_listing)
 
 
-def grant_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+def grant_diff(spark: SparkSession, tables_dir: str, sensitive: tuple[str, ...] = ()) -> DataFrame:
     c = Context(spark, tables_dir)
-    wanted, tables = _grant_inputs(c)
+    wanted, tables = _grant_inputs(c, sensitive)
     return access.grant_diff(wanted, access.current_grantees(c.t.role_grants), tables)
 
 
-def reconcile_grants(spark: SparkSession, tables_dir: str, plan_path: str | None = None) -> DataFrame:
-    """The grant/revoke/owner plan for every published table; written to
-    ``plan_path`` (Parquet, replaced) when given."""
+def reconcile_grants(
+    spark: SparkSession, tables_dir: str, plan_path: str | None = None, sensitive: tuple[str, ...] = ()
+) -> DataFrame:
+    """The grant/revoke/owner plan for every published table, written to
+    ``plan_path`` (Parquet, replaced) or a fresh folder under the checkpoint root."""
     c = Context(spark, tables_dir)
-    wanted, tables = _grant_inputs(c)
+    wanted, tables = _grant_inputs(c, sensitive)
     plan = access.reconcile_plan(
         access.grant_diff(wanted, access.current_grantees(c.t.role_grants), tables),
         catalog.owner_drift(c.active, c.t.table_listing),
     )
-    if plan_path:
-        plan.write.mode("overwrite").parquet(plan_path)
-        return spark.read.parquet(plan_path)
-    return plan
+    return _write_table(spark, plan, plan_path, "grant-plan")
 
 
-def grant_plan_fixpoint(spark: SparkSession, tables_dir: str, max_rounds: int = 10) -> DataFrame:
+def grant_plan_fixpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the grant plan until it is empty; the final grants of every published table."""
     c = Context(spark, tables_dir)
     wanted, tables = _grant_inputs(c)
@@ -311,13 +319,12 @@ def grant_plan_fixpoint(spark: SparkSession, tables_dir: str, max_rounds: int =
         .select(*keys, "grantee", "privilege_type")
         .dropDuplicates()
     )
-    for _ in range(max_rounds):
+    while True:
         plan = access.grant_diff(wanted, access.current_grantees(state), tables)
         if plan.isEmpty():
             return state
         # Each round's state is checkpointed, cutting the lineage of the loop.
         state = access.apply_grant_plan(state, plan).checkpoint()
-    raise RuntimeError(f"grant plan did not reach a fixpoint in {max_rounds} rounds")
 
 
 def privilege_level_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,9 +342,12 @@ def grantee_access_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Tracker -------------------------------------------------------------------
 
 
-def tracker_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tracker_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The tracker after all runs, committed as a new version of ``<work_dir>/tracker``."""
     t = Tables(spark, tables_dir)
-    return tracker.tracker_upsert(t.xmin_tracker, t.run_log)
+    table = VersionedTable(spark, f"{work_dir or scratch_folder(spark, 'tracker')}/tracker")
+    table.write(tracker.tracker_upsert(t.xmin_tracker, t.run_log))
+    return table.read()
 
 
 def orphan_tracker_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -490,10 +500,7 @@ def freshness_updates(spark: SparkSession, tables_dir: str, catalog_updates: boo
         freshness.portal_item_match(act, c.t.portal_items),
         catalog_updates,
     )
-    if outbox_path:
-        out.write.mode("overwrite").parquet(outbox_path)
-        return spark.read.parquet(outbox_path)
-    return out
+    return _write_table(spark, out, outbox_path, "outbox")
 
 
 def stamp_revise_date(spark: SparkSession, tables_dir: str, date_text: str | None = None) -> DataFrame:
@@ -537,11 +544,7 @@ def _preflight(c: Context, table_rows: DataFrame | None = None) -> DataFrame:
 def preflight_checks(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """The preflight report, written as a table (``report_path`` or a fresh
     folder under the checkpoint root) and read back."""
-    from snapgate.session import scratch_folder
-
-    path = report_path or scratch_folder(spark, "preflight")
-    _preflight(Context(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _write_table(spark, _preflight(Context(spark, tables_dir)), report_path, "preflight")
 
 
 def account_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -552,7 +555,6 @@ def account_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 from snapgate.plans import publish as publish_plan  # noqa: E402
 from snapgate.plans import publishing  # noqa: E402
-from snapgate.session import scratch_folder  # noqa: E402
 
 DEFAULT_RUN_ID = "manual__snapgate"
 
@@ -569,7 +571,8 @@ def publish_snapshots(
 ) -> DataFrame:
     c = Context(spark, tables_dir)
     root = work_dir or scratch_folder(spark, "pass")
-    report = _preflight(c)
+    # Written once: the copy, its count check and the receipts all read it.
+    report = _write_table(spark, _preflight(c), None, "preflight")
     store = publish_plan.PublishedStore(spark, f"{root}/published", base_rows=c.t.table_rows)
     return publish_plan.publish_snapshots(report, c.active, c.t.table_listing, c.t.table_rows, store, run_id, c.registry_rows, force)
 
@@ -616,8 +619,11 @@ def record_run_facts(spark: SparkSession, tables_dir: str, work_dir: str | None
     return publishing.record_run_facts(spark, c.t, c.active, work_dir or scratch_folder(spark, "record"), catalog_updates)
 
 
-def tracker_incremental_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None, to_ts=None) -> DataFrame:
-    return publishing.tracker_incremental_merge(spark, Tables(spark, tables_dir), work_dir or scratch_folder(spark, "merge"), to_ts)
+def tracker_incremental_merge(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, to_ts=None, from_ts=None
+) -> DataFrame:
+    root = work_dir or scratch_folder(spark, "merge")
+    return publishing.tracker_incremental_merge(spark, Tables(spark, tables_dir), root, to_ts, from_ts)
 
 
 # Streaming -----------------------------------------------------------------
@@ -626,6 +632,10 @@ from snapgate.streaming import run_log as run_stream  # noqa: E402
 
 
 def _run_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A run log that is a folder is streamed file by file; a single file is picked by name."""
+    path = f"{tables_dir.rstrip('/')}/run_log.parquet"
+    if is_folder(spark, path):
+        return run_stream.read_run_log_stream(spark, path)
     return run_stream.read_run_log_stream(spark, tables_dir.rstrip("/"), file_glob="run_log.parquet")
 
 

@@ -7,9 +7,10 @@ sources change meanwhile.  Rerunning the same run id rewrites the folder.
 
 Publishing copies each dataset that passed (or is forced) to its viewer schema
 as a whole replacement.  All published tables of a run are written in one job
-to a new run folder; the written row counts are read back and compared with
-the source counts; only then does a new manifest version (see
-``sources.versioned``) point those tables at the new folder.  Readers resolve
+to a folder that no earlier attempt has used; the written row counts are read
+back and compared with the source counts; only then does a new manifest version
+(see ``sources.versioned``) point those tables at the new folder.  A table whose
+counts differ stays as it was and stops no other.  Readers resolve
 each published table through the newest committed manifest, so a stopped run
 never exposes a partial table and tables not published keep their rows.
 Tables never published by this store read from the base rows it was given.
@@ -17,6 +18,8 @@ Tables never published by this store read from the base rows it was given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +72,8 @@ class PublishedStore:
         self.base_rows = base_rows
         self.manifest = VersionedTable(spark, f"{self.root}/manifest")
 
-    def data_path(self, run_id: str) -> str:
-        return f"{self.root}/data/run={run_id}"
+    def data_path(self, attempt: str) -> str:
+        return f"{self.root}/data/run={attempt}"
 
     def entries(self) -> DataFrame | None:
         """(table_schema, table_name, run_id, path, rows) of every table this store publishes."""
@@ -98,17 +101,18 @@ class PublishedStore:
     def publish(self, rows: DataFrame, expected: DataFrame, run_id: str) -> DataFrame:
         """Write ``rows`` (table_schema = target, table_name, data columns) as the
         run's new version of the tables in ``expected`` (table key, rows), verify
-        the counts, then commit.  Returns (table key, rows_written)."""
-        path = self.data_path(run_id)
+        the counts, then commit.  Returns (table key, rows_written) of the tables
+        switched; one whose counts differ keeps its old rows."""
+        attempt = f"{run_id}-{uuid.uuid4().hex[:12]}"
+        path = self.data_path(attempt)
         out = rows.select(*TABLE_KEY, *DATA_COLUMN_NAMES)
-        out.write.mode("overwrite").partitionBy(*TABLE_KEY).parquet(path)
+        # Rows are dealt by table and value, so a small table gets few files and a large one several.
+        dealt = out.repartitionByRange(*TABLE_KEY, F.xxhash64(*DATA_COLUMN_NAMES))
+        dealt.write.partitionBy(*TABLE_KEY).parquet(path)
         written = self.spark.read.schema(out.schema).parquet(path).groupBy(*TABLE_KEY).agg(F.count(F.lit(1)).alias("written"))
         check = expected.join(written, TABLE_KEY, "left").withColumn("written", F.coalesce("written", F.lit(0)).cast("long"))
-        bad = check.filter(F.col("written") != F.col("rows")).limit(5).collect()
-        if bad:
-            raise RuntimeError(f"published counts differ from sources, nothing switched: {bad}")
-        new_entries = check.select(
-            *TABLE_KEY, F.lit(run_id).alias("run_id"), F.lit(path).alias("path"), F.col("written").alias("rows")
+        new_entries = check.filter(F.col("written") == F.col("rows")).select(
+            *TABLE_KEY, F.lit(attempt).alias("run_id"), F.lit(path).alias("path"), F.col("written").alias("rows")
         )
         old = self.entries()
         manifest = new_entries if old is None else old.join(new_entries.select(*TABLE_KEY), TABLE_KEY, "left_anti").unionByName(new_entries)

@@ -46,8 +46,10 @@ def run_pass(
     run_id: str,
     as_of,
     force: list[tuple[str, str]] | tuple = (),
+    sensitive: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Run the pass for the datasets in ``active``; one outcome row per dataset."""
+    """Run the pass for the datasets in ``active``; one outcome row per dataset.
+    ``sensitive`` departments grant nothing to the administrators' shared role."""
     keys = ["account", "table_name"]
     props = {"run_id": run_id}
     staged, _ = stage_snapshots(spark, active, t.table_listing, t.table_rows, root, run_id, registry_rows)
@@ -57,6 +59,7 @@ def run_pass(
         catalog.geodatabase_version(t.sde_version), registry_rows,
     )
     report = _replace_rows(VersionedTable(spark, f"{root}/preflight"), report, active.select(*keys), keys, props)
+    report = report.join(active.select(*keys), keys, "left_semi")
 
     store = PublishedStore(spark, f"{root}/published", base_rows=t.table_rows)
     receipts = publish_snapshots(report, active, t.table_listing, staged, store, run_id, registry_rows, force)
@@ -65,7 +68,7 @@ def run_pass(
     # Grants: the plan for the published tables of the datasets published now.
     tables = receipts.select(F.col("viewer_schema").alias("table_schema"), "table_name").dropDuplicates()
     plan = access.reconcile_plan(
-        access.grant_diff(access.wanted_grantees(active), access.current_grantees(t.role_grants), tables),
+        access.grant_diff(access.wanted_grantees(active, sensitive), access.current_grantees(t.role_grants), tables),
         catalog.owner_drift(active, t.table_listing).join(tables, ["table_schema", "table_name"], "left_semi"),
     )
     plan = _replace_rows(VersionedTable(spark, f"{root}/grant_plan"), plan, tables, ["table_schema", "table_name"], props)
@@ -98,8 +101,8 @@ def run_pass(
     _replace_rows(
         VersionedTable(spark, f"{root}/outbox"),
         outbox,
-        published_keys.withColumnRenamed("account", "table_owner"),
-        ["table_owner", "table_name"],
+        published_keys.select(F.col("account").alias("table_owner"), "table_name", F.lit(run_id).alias("dag_run_id")),
+        ["table_owner", "table_name", "dag_run_id"],
         props,
     )
 
@@ -146,15 +149,20 @@ def record_run_facts(spark: SparkSession, t: Tables, active: DataFrame, root: st
     return tracker_table.read()
 
 
-def tracker_incremental_merge(spark: SparkSession, t: Tables, root: str, to_ts=None) -> DataFrame:
-    """Apply runs that arrived after the stored window end (exclusive) up to
-    ``to_ts`` (inclusive; None = everything arrived) and store the new end."""
+def tracker_incremental_merge(spark: SparkSession, t: Tables, root: str, to_ts=None, from_ts=None) -> DataFrame:
+    """Apply the runs that arrived after ``from_ts`` (exclusive; None = the
+    stored window end) up to ``to_ts`` (inclusive; None = everything arrived).
+
+    The end is stored in microseconds since 1970 UTC, so the time zones of the
+    session and the machine make no difference, and it never moves back."""
     table = VersionedTable(spark, f"{root}/tracker_incremental")
-    from_ts = table.properties().get("window_end")
+    stored = table.properties().get("window_end_micros")
+    if from_ts is None and stored is not None:
+        from_ts = F.timestamp_micros(F.lit(stored))
     base = table.read()
     window = tracker.in_window(t.run_log, from_ts, to_ts)
-    end = to_ts if to_ts is not None else window.agg(F.max("ingested_at")).first()[0]
+    last = F.max("ingested_at") if to_ts is None else F.lit(to_ts).cast("timestamp")
+    end = window.agg(F.unix_micros(last)).first()[0]
     merged = tracker.tracker_upsert(t.xmin_tracker if base is None else base, window)
-    end_text = None if end is None else str(end) if isinstance(end, str) else end.isoformat(sep=" ")
-    table.write(merged, {"window_end": end_text or from_ts})
+    table.write(merged, {"window_end_micros": max((v for v in (stored, end) if v is not None), default=None)})
     return table.read()

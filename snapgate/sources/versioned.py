@@ -20,6 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_COMMITTED"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whatever file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -83,9 +90,13 @@ class VersionedTable:
         return version
 
     def _commit(self, path: str, properties: dict) -> None:
+        # The marker appears with its content complete: written aside, then renamed.
         fs, marker = self._fs_path(f"{path}/{MARKER}")
-        out = fs.create(marker, True)
+        _, draft = self._fs_path(f"{path}/_draft{MARKER}")
+        out = fs.create(draft, True)
         try:
             out.write(bytearray(json.dumps(properties, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
+        if not fs.rename(draft, marker):
+            raise RuntimeError(f"{path}: could not commit")

@@ -80,9 +80,9 @@ def test_grant_fixpoint_leaves_empty_plan(spark, sf001):
 
 
 def test_shipped_config_roles(spark):
-    # The single config the publishing pass ships with, as a registry row.
+    # An invented config with two shares.
     configs = spark.createDataFrame(
-        [("configs/citygeo/ghactions_test1.yml", "ghactions_test1", "citygeo", "enabled", "li,enterprise")],
+        [("configs/harbor/pier_lights.yml", "pier_lights", "harbor", "enabled", "li,enterprise")],
         "config_path string, table_name string, account_name string, status string, share_privileges string",
     )
     for col in ("override_viewer_account", "ago_alternate_upload_name", "index_fields", "view_name", "oracle_account_name", "schedule_interval"):
@@ -94,8 +94,8 @@ def test_shipped_config_roles(spark):
 
     wanted = {(r.grantee, r.privilege) for r in access.wanted_grantees(registry.active(configs)).collect()}
     assert wanted == {
-        ("viewer", "ALL"), ("db2_superuser", "ALL"), ("viewer_citygeo", "ALL"), ("li", "SELECT"), ("li_read", "SELECT"),
-        ("departments", "SELECT"), ("citygeo", "SELECT"), ("citygeo_read", "SELECT"), ("db2_admin", "SELECT"),
+        ("viewer", "ALL"), ("db2_superuser", "ALL"), ("viewer_harbor", "ALL"), ("li", "SELECT"), ("li_read", "SELECT"),
+        ("departments", "SELECT"), ("harbor", "SELECT"), ("harbor_read", "SELECT"), ("db2_admin", "SELECT"),
     }
 
 
