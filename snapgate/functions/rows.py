@@ -10,6 +10,10 @@ these columns gives exactly this equality.
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,11 +41,39 @@ GEOMETRY_COLUMN = "shape"
 def canonical_json(text: Column) -> Column:
     """JSON by meaning: objects with sorted keys and no white space, numbers by
     value.  A value that does not parse keeps its text, tagged apart so it can
-    never equal a parsed value."""
-    parsed = F.to_json(F.try_parse_json(text))
-    return F.when(text.isNull(), F.lit(None).cast("string")).when(
-        parsed.isNotNull(), F.concat(F.lit("j:"), parsed)
-    ).otherwise(F.concat(F.lit("t:"), text))
+    never equal a parsed value.  Runs as Arrow batches, because the built-in
+    parsers keep how a number was written and accept text after the document."""
+
+    @F.pandas_udf("string")
+    def canonical(texts: pd.Series) -> pd.Series:
+        return texts.map(json_by_meaning, na_action="ignore")
+
+    return canonical(text)
+
+
+def json_by_meaning(text: str) -> str:
+    """The canonical form of one JSON text (``j:``), or the text itself (``t:``)."""
+    try:
+        return "j:" + _canonical(json.loads(text, parse_int=Decimal, parse_float=Decimal, parse_constant=_no_constant))
+    except (ValueError, ArithmeticError, RecursionError):
+        return "t:" + text
+
+
+def _no_constant(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def _canonical(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{_canonical(value[key])}" for key in sorted(value)) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_canonical, value)) + "]"
+    if isinstance(value, Decimal):
+        sign, digits, exponent = value.as_tuple()
+        written = "".join(map(str, digits)).lstrip("0")
+        short = written.rstrip("0")
+        return f"{'-' * sign}{short}e{exponent + len(written) - len(short)}" if short else "0"
+    return json.dumps(value)
 
 
 def normalized_double(col: Column) -> Column:

@@ -8,6 +8,8 @@ the session's ``spark.checkpoint.dir`` unless given a ``work_dir``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,11 @@ class Context:
     def counted_pairs(self) -> DataFrame:
         return compare.pair_counts(self.pairs(), self.stats())
 
+    def tagged(self, pairs: DataFrame) -> DataFrame:
+        """Both sides of every pair, datasets compared with themselves included."""
+        sides = compare.side_map(pairs, self.t.column_listing, include_self=True)
+        return compare.tagged_rows(self.t.table_rows, sides, self.registry_rows)
+
     def multiplicities(self, pairs: DataFrame, json_by_meaning: bool = False) -> DataFrame:
         sides = compare.side_map(pairs, self.t.column_listing)
         tagged = compare.tagged_rows(self.t.table_rows, sides, self.registry_rows, json_by_meaning)
@@ -61,9 +68,10 @@ class Context:
 
 
 def _write_table(spark: SparkSession, df: DataFrame, path: str | None, purpose: str) -> DataFrame:
-    """Writes ``df`` to ``path`` or a fresh folder under the checkpoint root, and reads it back."""
+    """Writes ``df`` to ``path``, which must not exist yet, or to a fresh folder
+    under the checkpoint root, and reads it back."""
     path = path or scratch_folder(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -73,7 +81,7 @@ def _write_table(spark: SparkSession, df: DataFrame, path: str | None, purpose:
 def load_registry(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Usable configs with derived key, activity, shares and schemas.  Quarantined
     configs are written with their reason to ``quarantine_path`` (Parquet,
-    replaced) or a fresh folder under the checkpoint root."""
+    a new folder) or a fresh folder under the checkpoint root."""
     t = Tables(spark, tables_dir)
     _write_table(spark, registry.quarantined(t.dataset_configs), quarantine_path, "quarantine")
     return registry.load_registry(t.dataset_configs)
@@ -91,6 +99,11 @@ def registry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.registry_duplicates(Tables(spark, tables_dir).dataset_configs)
 
 
+def registry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return registry.registry_audit(t.dataset_configs, t.column_listing)
+
+
 # Catalog checks ------------------------------------------------------------
 
 
@@ -218,6 +231,16 @@ def duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.duplicate_rows(Tables(spark, tables_dir).table_rows)
 
 
+def double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.double_loads(Tables(spark, tables_dir).table_rows)
+
+
+def changed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    pairs = c.pairs()
+    return compare.changed_columns(pairs, c.t.column_listing, c.tagged(pairs))
+
+
 def rowcount_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Context(spark, tables_dir)
     return compare.rowcount_drift(c.counted_pairs(), c.active)
@@ -266,6 +289,11 @@ def top_changing_datasets(spark: SparkSession, tables_dir: str, k: int = 20) ->
     return history.top_changing_datasets(history.change_frequency(Tables(spark, tables_dir).run_log), k)
 
 
+def failing_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    return history.failing_datasets(c.t.run_log, c.active, c.registry_rows)
+
+
 def run_sessions(spark: SparkSession, tables_dir: str, gap_hours: float = history.DEFAULT_SESSION_GAP_HOURS) -> DataFrame:
     return history.run_sessions(Tables(spark, tables_dir).run_log, gap_hours)
 
@@ -299,7 +327,7 @@ def reconcile_grants(
     spark: SparkSession, tables_dir: str, plan_path: str | None = None, sensitive: tuple[str, ...] = ()
 ) -> DataFrame:
     """The grant/revoke/owner plan for every published table, written to
-    ``plan_path`` (Parquet, replaced) or a fresh folder under the checkpoint root."""
+    ``plan_path`` (Parquet, a new folder) or a fresh folder under the checkpoint root."""
     c = Context(spark, tables_dir)
     wanted, tables = _grant_inputs(c, sensitive)
     plan = access.reconcile_plan(
@@ -339,6 +367,11 @@ def grantee_access_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access.grantee_access_summary(wanted, c.t.role_grants, tables)
 
 
+def unmanaged_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = Context(spark, tables_dir)
+    return access.unmanaged_access(c.t.role_grants, c.active, c.t.table_listing)
+
+
 # Tracker -------------------------------------------------------------------
 
 
@@ -350,6 +383,11 @@ def tracker_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return table.read()
 
 
+def tracker_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return tracker.tracker_history(t.xmin_tracker, t.run_log)
+
+
 def orphan_tracker_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Context(spark, tables_dir)
     keys = c.active.select(F.col("account").alias("table_owner"), "table_name")
@@ -518,6 +556,20 @@ def portal_revise_date_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return freshness.portal_revise_date_audit(spark, matches, c.t.portal_items, c.t.xmin_tracker)
 
 
+def resync_freshness(spark: SparkSession, tables_dir: str, stamps_path: str | None = None) -> DataFrame:
+    """The stamps and stamped documents, written as a table and read back."""
+    c = Context(spark, tables_dir)
+    stamps = freshness.resync_freshness(
+        spark,
+        c.active,
+        c.t.xmin_tracker,
+        freshness.catalog_match(c.active, c.t.metadata_catalog),
+        freshness.portal_item_match(c.active, c.t.portal_items),
+        c.t.portal_items,
+    )
+    return _write_table(spark, stamps, stamps_path, "freshness-stamps")
+
+
 def stale_datasets(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
     c = Context(spark, tables_dir)
     return freshness.stale_datasets(c.active, c.t.xmin_tracker, as_of or default_as_of(c.t), days)
@@ -584,9 +636,7 @@ def publish_all_datasets(
     root = work_dir or scratch_folder(spark, "pass")
     as_of = as_of or default_as_of(c.t)
     out = publishing.run_pass(spark, c.t, c.active, c.registry_rows, root, run_id, as_of, force)
-    path = f"{root}/outcomes/run={run_id}"
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _write_table(spark, out, f"{root}/outcomes/{run_id}-{uuid.uuid4().hex[:12]}", "outcomes")
 
 
 def publish_one_dataset(
@@ -609,9 +659,7 @@ def publish_one_dataset(
     forced = [(account, table)] if force else []
     as_of = as_of or default_as_of(c.t)
     out = publishing.run_pass(spark, c.t, one, c.registry_rows, root, run_id, as_of, forced)
-    path = f"{root}/outcomes/run={run_id}"
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _write_table(spark, out, f"{root}/outcomes/{run_id}-{uuid.uuid4().hex[:12]}", "outcomes")
 
 
 def record_run_facts(spark: SparkSession, tables_dir: str, work_dir: str | None = None, catalog_updates: bool = True) -> DataFrame:
@@ -680,11 +728,16 @@ def snapshot_fingerprint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.snapshot_fingerprint(Tables(spark, tables_dir).table_rows)
 
 
-def approx_content_diff(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def published_copy_skip(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Context(spark, tables_dir)
     pairs = c.pairs()
-    tagged = compare.tagged_rows(c.t.table_rows, compare.side_map(pairs, c.t.column_listing), c.registry_rows)
-    return estimates.approx_content_diff(pairs, tagged, fraction, seed)
+    return estimates.published_copy_skip(pairs, c.tagged(pairs))
+
+
+def approx_content_diff(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    c = Context(spark, tables_dir)
+    tagged = compare.tagged_rows(c.t.table_rows, compare.side_map(c.pairs(), c.t.column_listing), c.registry_rows)
+    return estimates.approx_content_diff(c.counted_pairs(), tagged, c.registry_rows, fraction, seed=seed)
 
 
 def approx_freshness_lag_quantiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapgate.functions.registry import bare
+from snapgate.functions.registry import VIEWER_PREFIX, bare
 from snapgate.functions.text import drop_first_token
 
 # Roles that hold every privilege on a published table, besides its viewer schema role.
@@ -156,3 +156,19 @@ def grantee_access_summary(wanted: DataFrame, role_grants: DataFrame, tables: Da
         .agg(F.count(F.lit(1)).alias("wanted_tables"))
     )
     return cur.join(want, ["grantee"], "full").fillna({"current_tables": 0, "wanted_tables": 0})
+
+
+def unmanaged_access(role_grants: DataFrame, active: DataFrame, table_listing: DataFrame) -> DataFrame:
+    """Roles with privileges on published tables that no active dataset manages,
+    which no grant plan revokes."""
+    keys = ["table_schema", "table_name"]
+    managed = active.select(F.col("viewer_schema").alias("table_schema"), "table_name")
+    listed = table_listing.select(*keys, F.lit(True).alias("listed")).distinct()
+    return (
+        role_grants.filter(F.col("table_schema").startswith(VIEWER_PREFIX) & (F.col("grantee") != SUPERUSER))
+        .join(managed, keys, "left_anti")
+        .groupBy(*keys, "grantee")
+        .agg(F.array_sort(F.collect_set("privilege_type")).alias("privileges"))
+        .join(listed, keys, "left")
+        .select(*keys, "grantee", "privileges", F.coalesce("listed", F.lit(False)).alias("table_exists"))
+    )

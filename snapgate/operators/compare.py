@@ -18,11 +18,13 @@ registry.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgate.functions.drift import band, drift_result, effective_pct
-from snapgate.functions.rows import COMPARED_COLUMNS, canonical_json
+from snapgate.functions.rows import COMPARED_COLUMNS, canonical_json, normalized_double
 from snapgate.sizing import broadcast_within
 
 SOURCE, TARGET = "S", "T"
@@ -212,3 +214,56 @@ def needs_content_check(counted: DataFrame) -> DataFrame:
         & (F.col("source_rows") == F.col("target_rows"))
         & (F.col("compare_schema") != F.col("account"))
     ).select("account", "table_name", "compare_schema")
+
+
+def changed_columns(pairs: DataFrame, column_listing: DataFrame, tagged: DataFrame) -> DataFrame:
+    """How far each compared column of each dataset changed, taken by itself.
+
+    One row per dataset and compared column its source lists: copies of values
+    that only one side holds, and nulls on each side.  ``tagged`` holds both sides
+    of every pair, datasets compared with themselves included.  Counting is by
+    (column, value), so frequent values collapse before the shuffle."""
+    keys = ["account", "table_name", "column_name"]
+    texts = {c: F.col(c).cast("string") for c in COMPARED_COLUMNS}
+    texts["shape"] = F.hex("shape")
+    texts["amount"] = normalized_double(F.col("amount")).cast("string")
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text.alias("value")) for c, text in texts.items()]))
+    copies = [F.count(F.when(F.col("side") == side, 1)).alias(name) for side, name in ((SOURCE, "k"), (TARGET, "m"))]
+    counts = (
+        tagged.select("account", "table_name", "side", cells.alias("cell"))
+        .groupBy("account", "table_name", "cell.column_name", "cell.value")
+        .agg(*copies)
+    )
+    totals = counts.groupBy(*keys).agg(
+        F.sum(F.greatest(F.col("k") - F.col("m"), F.lit(0))).alias("source_only"),
+        F.sum(F.greatest(F.col("m") - F.col("k"), F.lit(0))).alias("target_only"),
+        F.sum(F.when(F.col("value").isNull(), F.col("k")).otherwise(0)).alias("source_nulls"),
+        F.sum(F.when(F.col("value").isNull(), F.col("m")).otherwise(0)).alias("target_nulls"),
+    )
+    listed = column_listing.filter(F.col("column_name").isin(*COMPARED_COLUMNS)).select(
+        F.col("table_schema").alias("account"), "table_name", "column_name"
+    )
+    subject = pairs.select("account", "table_name").join(listed.distinct(), ["account", "table_name"])
+    return subject.join(totals, keys, "left").fillna(0)
+
+
+def double_loads(table_rows: DataFrame) -> DataFrame:
+    """Tables that hold their whole content several times over.
+
+    ``loads`` is the greatest common divisor of the copies of every distinct row.
+    Only the distinct numbers of copies are gathered; a table of N rows has fewer
+    than the square root of 2 N."""
+
+    @F.pandas_udf("long")
+    def common_divisor(copies: pd.Series) -> pd.Series:
+        return copies.map(np.gcd.reduce)
+
+    per_row = table_rows.groupBy("table_schema", "table_name", *COMPARED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_table = per_row.groupBy("table_schema", "table_name").agg(
+        F.sum("copies").alias("row_count"), F.collect_set("copies").alias("copies")
+    )
+    return (
+        per_table.withColumn("loads", common_divisor("copies"))
+        .filter(F.col("loads") > 1)
+        .select("table_schema", "table_name", "row_count", "loads", F.expr("row_count div loads").alias("single_rows"))
+    )

@@ -283,3 +283,29 @@ def stale_datasets(active: DataFrame, tracker: DataFrame, as_of, days: int = 30)
             "reason",
         )
     )
+
+
+def resync_freshness(
+    spark: SparkSession, active: DataFrame, tracker: DataFrame, catalog_matches: DataFrame, portal_matches: DataFrame, portal_items: DataFrame
+) -> DataFrame:
+    """One current stamp per catalog record and portal item, from the tracker.
+
+    A record that several datasets share takes their latest change.  Portal rows
+    carry the item's stamped document (null if it has none or a malformed one)."""
+    keys = ["account", "table_name"]
+    changes = tracker.select(F.col("table_owner").alias("account"), "table_name", "data_last_updated").dropDuplicates(keys)
+    dated = active.select(*keys).join(changes.filter(F.col("data_last_updated").isNotNull()), keys)
+    records = catalog_matches.select(*keys, F.lit("catalog").alias("destination"), F.col("catalog_id").alias("record_id")).unionByName(
+        portal_matches.select(*keys, F.lit("portal").alias("destination"), F.col("item_id").alias("record_id"))
+    )
+    local = wall_time(spark, F.col("changed_at"))
+    stamps = (
+        dated.join(records.filter(F.col("record_id").isNotNull()), keys)
+        .groupBy("destination", "record_id")
+        .agg(F.count(F.lit(1)).alias("datasets"), F.max("data_last_updated").alias("changed_at"))
+        .withColumn("local_time", F.when(F.col("destination") == "catalog", F.concat(local, F.lit("Z"))).otherwise(local))
+    )
+    dates = stamps.filter("destination = 'portal'").select(F.col("record_id").alias("id"), F.col("local_time").alias("date_text"))
+    stamped = stamp_documents(portal_items.select("id", "metadata_xml").join(dates, "id"))
+    documents = stamped.select(F.lit("portal").alias("destination"), F.col("id").alias("record_id"), "metadata_xml")
+    return stamps.join(documents, ["destination", "record_id"], "left")

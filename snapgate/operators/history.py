@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snapgate.functions.drift import band, drift_result, effective_pct
 from snapgate.operators.sequence import ordered_scan
+from snapgate.sizing import broadcast_within
 
 KEYS = ["table_owner", "table_name"]
 RUN_KEY = KEYS + ["dag_run_id", "try_number"]
@@ -174,3 +175,23 @@ def run_sessions(run_log: DataFrame, gap_hours: float = DEFAULT_SESSION_GAP_HOUR
     return sessions.groupBy(*KEYS, "session_start").agg(
         F.max("recorded").alias("session_end"), F.count(F.lit(1)).alias("runs")
     )
+
+
+def failing_datasets(run_log: DataFrame, active: DataFrame, registry_rows: int) -> DataFrame:
+    """Active datasets whose latest runs reached no verdict, and since when.
+
+    Retries and repeats of a run are one run, which has a verdict if any of them
+    has.  ``registry_rows`` bounds the per-dataset lookups."""
+    keys = ["account", "table_name"]
+    runs = (
+        run_log.select(F.lower("table_owner").alias("account"), F.lower("table_name").alias("table_name"), "dag_run_id", "tables_different", "recorded")
+        .join(broadcast_within(active.select(*keys), registry_rows), keys, "left_semi")
+        .groupBy(*keys, "dag_run_id")
+        .agg(F.max("recorded").alias("time"), F.count("tables_different").alias("verdicts"))
+        .select(*keys, F.struct("time", "dag_run_id").alias("run"), (F.col("verdicts") > 0).alias("has_verdict"))
+    )
+    last = runs.groupBy(*keys).agg(F.max(F.when(F.col("has_verdict"), F.col("run"))).alias("last"))
+    since = runs.join(broadcast_within(last, registry_rows), keys).filter(F.col("last").isNull() | (F.col("run") > F.col("last")))
+    return since.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("failed_runs"), F.min("run.time").alias("failing_since"), F.max("last.time").alias("last_verdict")
+    )

@@ -23,8 +23,8 @@ KEYS = ["table_owner", "table_name"]
 # and never narrower than MIN_BAND on either side of zero change.
 FENCE = 1.5
 MIN_BAND = 0.01
-# Datasets need this many changes in history before a band is learned.
-MIN_HISTORY = 5
+# Changes that the band over all datasets counts for when a dataset's own band is learned.
+PRIOR_CHANGES = 5.0
 # Recency half-life in days and the prior's weight in runs.
 HALF_LIFE_DAYS = 14.0
 PRIOR_RUNS = 2.0
@@ -33,18 +33,22 @@ PRIOR_RUNS = 2.0
 def learned_rowcount_band(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Runs whose relative row-count change leaves the learned band of their dataset.
 
-    ``history`` is ``history.rowcount_history`` output."""
+    ``history`` is ``history.rowcount_history`` output.  A dataset's percentiles
+    are averaged with those over all datasets, by its number of changes against
+    ``PRIOR_CHANGES``, so one with a short history has a band too."""
     changes = history.filter(F.col("prev_row_count") > 0).withColumn(
         "rel_change", (F.col("row_count") - F.col("prev_row_count")) / F.col("prev_row_count")
     )
     quantiles = changes.groupBy(*KEYS).agg(
         F.percentile_approx("rel_change", [0.05, 0.95], accuracy).alias("q"), F.count(F.lit(1)).alias("n")
     )
-    spread = F.col("q")[1] - F.col("q")[0]
-    model = quantiles.filter(F.col("n") >= MIN_HISTORY).select(
+    overall = changes.agg(F.percentile_approx("rel_change", [0.05, 0.95], accuracy)).first()[0] or [0.0, 0.0]
+    low, high = ((F.col("n") * F.col("q")[i] + PRIOR_CHANGES * overall[i]) / (F.col("n") + PRIOR_CHANGES) for i in (0, 1))
+    spread = high - low
+    model = quantiles.select(
         *KEYS,
-        F.least(F.col("q")[0] - F.lit(FENCE) * spread, F.lit(-MIN_BAND)).alias("band_low"),
-        F.greatest(F.col("q")[1] + F.lit(FENCE) * spread, F.lit(MIN_BAND)).alias("band_high"),
+        F.least(low - F.lit(FENCE) * spread, F.lit(-MIN_BAND)).alias("band_low"),
+        F.greatest(high + F.lit(FENCE) * spread, F.lit(MIN_BAND)).alias("band_high"),
     )
     flagged = changes.join(model, KEYS)
     return flagged.filter((F.col("rel_change") < F.col("band_low")) | (F.col("rel_change") > F.col("band_high"))).select(

@@ -8,11 +8,11 @@ quarantined with a reason rather than dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapgate.functions import registry as R
-from snapgate.functions.text import is_blank
+from snapgate.functions.text import is_blank, strip_ws
 
 QUARANTINE_NO_ACCOUNT = "NO_ACCOUNT"
 QUARANTINE_DUPLICATE = "DUPLICATE_KEY"
@@ -82,6 +82,7 @@ def registry(configs: DataFrame) -> DataFrame:
         "config_path",
         "account",
         F.col("table_key").alias("table_name"),
+        F.col("table_name").alias("written_table_name"),
         "active",
         "shares",
         "viewer_schema",
@@ -144,3 +145,36 @@ def registry_duplicates(configs: DataFrame) -> DataFrame:
             (F.col("config_path") == F.col("first_path")).alias("kept"),
         )
     )
+
+
+STATUSES = ("enabled", "disabled", "needs_review")
+
+
+def registry_audit(configs: DataFrame, column_listing: DataFrame) -> DataFrame:
+    """Config mistakes that silently change what is published, one row each:
+
+    * UNKNOWN_STATUS: a status that is none of ``STATUSES``, so the dataset is off;
+    * NAME_OVERRIDDEN: a table name other than the file's, which is ignored;
+    * TARGET_CLASH: several active datasets publish to one table;
+    * MISSING_INDEX_FIELD: an index field that the source table has no column for.
+    """
+    usable = registry(configs)
+    live = usable.filter("active")
+
+    def problem(found: DataFrame, name: str, detail: Column) -> DataFrame:
+        return found.select("config_path", F.lit(name).alias("problem"), detail.alias("detail"))
+
+    unknown = usable.filter(~F.coalesce(F.col("status").isin(*STATUSES), F.lit(False)))
+    written = F.col("written_table_name")
+    renamed = usable.filter(~is_blank(written) & (F.lower(written) != F.col("table_name")))
+    target = ["viewer_schema", "table_name"]
+    shared = live.groupBy(*target).agg(F.count(F.lit(1)).alias("configs")).filter("configs > 1")
+    items = F.array_distinct(F.transform(F.split("index_fields", ","), strip_ws))
+    wanted = live.select("config_path", F.col("account").alias("table_schema"), "table_name", F.explode(items).alias("column_name"))
+    missing = wanted.filter("column_name <> ''").join(column_listing, ["table_schema", "table_name", "column_name"], "left_anti")
+    return (
+        problem(unknown, "UNKNOWN_STATUS", F.col("status"))
+        .unionByName(problem(renamed, "NAME_OVERRIDDEN", written))
+        .unionByName(problem(live.join(shared, target, "left_semi"), "TARGET_CLASH", F.concat_ws(".", *target)))
+        .unionByName(problem(missing, "MISSING_INDEX_FIELD", F.col("column_name")))
+    )

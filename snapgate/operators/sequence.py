@@ -18,6 +18,7 @@ Supported scans (``how``):
 
 * ``"lag"``        - the value at the previous row of the key (null for the first);
 * ``"max_so_far"`` - max of the value over rows up to and including this one;
+* ``"max_before"`` - max of the value over the rows strictly before this one;
 * ``"min_before"`` - min of the value over the rows strictly before this one.
 
 Order columns may be descending Columns; "before" follows the given order.
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from snapgate.sizing import broadcast_within
 
-SCANS = ("lag", "max_so_far", "min_before")
+SCANS = ("lag", "max_so_far", "max_before", "min_before")
 
 
 def ordered_scan(
@@ -64,6 +65,8 @@ def ordered_scan(
             within[f"_w_{out}"] = F.lag(value).over(piece)
         elif how == "max_so_far":
             within[f"_w_{out}"] = F.max(value).over(upto)
+        elif how == "max_before":
+            within[f"_w_{out}"] = F.max(value).over(before)
         else:
             within[f"_w_{out}"] = F.min(value).over(before)
     scanned = ranged.withColumns(within)
@@ -79,6 +82,8 @@ def ordered_scan(
             tail_values[out] = F.struct(F.col(value).alias("v"))
         elif how == "max_so_far":
             tail_values[out] = F.col(f"_w_{out}")
+        elif how == "max_before":
+            tail_values[out] = F.greatest(F.col(f"_w_{out}"), F.col(value))
         else:
             tail_values[out] = F.least(F.col(f"_w_{out}"), F.col(value))
     tails = (
@@ -97,7 +102,7 @@ def ordered_scan(
         t = F.col(f"_t_{out}")
         if how == "lag":
             carried[f"_c_{out}"] = F.last(t, ignorenulls=True).over(across)["v"]
-        elif how == "max_so_far":
+        elif how.startswith("max"):
             carried[f"_c_{out}"] = F.max(t).over(across)
         else:
             carried[f"_c_{out}"] = F.min(t).over(across)
@@ -109,7 +114,7 @@ def ordered_scan(
         w, c = F.col(f"_w_{out}"), F.col(f"_c_{out}")
         if how == "lag":
             final[out] = F.when(F.col("_r") == 1, c).otherwise(w)
-        elif how == "max_so_far":
+        elif how.startswith("max"):
             final[out] = F.greatest(w, c)
         else:
             final[out] = F.least(w, c)

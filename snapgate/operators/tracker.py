@@ -11,9 +11,15 @@ its scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapgate.operators.sequence import ordered_scan
+from snapgate.sizing import bounded_broadcast
+
 TRACKER_COLUMNS = ("table_owner", "table_name", "xmin_num", "status", "row_count", "recorded", "data_last_updated")
 FINISHED = "finished"
 
@@ -82,3 +88,45 @@ def in_window(run_log: DataFrame, from_ts, to_ts) -> DataFrame:
     if to_ts is not None:
         cond = cond & (F.col("ingested_at") <= F.lit(to_ts).cast("timestamp"))
     return run_log.filter(cond)
+
+
+def tracker_history(tracker: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Each run in order of arrival, with its dataset's tracker row before and after it.
+
+    The tracker row after a run is the stored one with all runs up to it folded
+    in.  Both parts of that fold are running maxima (the newest run's facts, the
+    latest change), so a dataset with a long history is scanned in pieces."""
+    keys = ["table_owner", "table_name"]
+    facts = ("xmin_num", "status", "row_count", "recorded", "data_last_updated")
+    usable = F.col("xmin_num").isNotNull() & F.col("row_count").isNotNull()
+    newest = F.struct("recorded", "dag_run_id", "try_number", "xmin_num", "row_count")
+    runs = run_log.groupBy(
+        F.lower("table_owner").alias("table_owner"), F.lower("table_name").alias("table_name"), "dag_run_id", "try_number"
+    ).agg(
+        F.max("ingested_at").alias("arrived_at"),
+        F.max(F.when(usable, newest)).alias("run"),
+        F.max(F.when(usable & F.col("tables_different"), F.col("recorded"))).alias("change"),
+    )
+    scans = [(f"{when}_{what}", what, how) for when, how in (("prev", "max_before"), ("next", "max_so_far")) for what in ("run", "change")]
+    scanned = ordered_scan(runs, keys, ["arrived_at", "dag_run_id", "try_number"], scans)
+    stored = tracker.select(*keys, F.struct(*facts).alias("stored")).dropDuplicates(keys)
+    joined = scanned.join(bounded_broadcast(stored), keys, "left")
+
+    def row(when: str) -> dict[str, Column]:
+        run = F.col(f"{when}_run")
+        take = run.isNotNull() & (F.col("stored").isNull() | (run["recorded"] >= F.col("stored.recorded")))
+        taken = {"xmin_num": run["xmin_num"], "status": F.lit(FINISHED), "row_count": run["row_count"], "recorded": run["recorded"]}
+        values = {name: F.when(take, value).otherwise(F.col(f"stored.{name}")) for name, value in taken.items()}
+        return values | {"data_last_updated": F.greatest("stored.data_last_updated", f"{when}_change")}
+
+    before, after = row("prev"), row("next")
+    same = reduce(and_, [before[name].eqNullSafe(after[name]) for name in facts])
+    return joined.select(
+        *keys,
+        "dag_run_id",
+        "try_number",
+        "arrived_at",
+        *[before[name].alias(f"prev_{name}") for name in facts],
+        *[after[name].alias(name) for name in facts],
+        (~same).alias("changed"),
+    )

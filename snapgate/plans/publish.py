@@ -3,7 +3,7 @@
 Staging pins every table a run reads (each active dataset's source and, if
 different, its comparison target) into one Parquet folder for the run,
 partitioned by table, so the checks and the copy read the same rows even if
-sources change meanwhile.  Rerunning the same run id rewrites the folder.
+sources change meanwhile.  Rerunning the same run id pins them anew.
 
 Publishing copies each dataset that passed (or is forced) to its viewer schema
 as a whole replacement.  All published tables of a run are written in one job
@@ -47,9 +47,9 @@ def stage_snapshots(
     The summary has one row per staged table: row_count and high_water read
     back from the written snapshot (0 and null for a table without rows)."""
     keys = tables_to_stage(active, table_listing)
-    path = f"{root}/stage/run={run_id}"
+    path = f"{root}/stage/run={run_id}-{uuid.uuid4().hex[:12]}"
     rows = table_rows.join(broadcast_within(keys, 2 * registry_rows), TABLE_KEY, "left_semi")
-    rows.write.mode("overwrite").partitionBy(*TABLE_KEY).parquet(path)
+    rows.write.partitionBy(*TABLE_KEY).parquet(path)
     staged_schema = rows.schema
     VersionedTable(spark, f"{root}/stage_index").write(
         spark.createDataFrame([(run_id, path)], "run_id string, path string"), {"run_id": run_id, "path": path}

@@ -5,7 +5,7 @@ folders.  A version counts once its ``_COMMITTED`` marker exists; the marker is
 written after the data is complete and checked, and may carry properties (such
 as the last applied window of an incremental job).  Readers take the newest
 committed version, so a writer stopped half-way never exposes a partial
-table, and a rerun simply rewrites the uncommitted folder.
+table, and a rerun takes the next free number.
 
 This assumes one writer per table at a time, as the publishing pass runs one
 pass per registry.
@@ -41,22 +41,20 @@ class VersionedTable:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={version:08d}"
 
-    def committed_versions(self) -> list[int]:
+    def _versions(self) -> list[int]:
+        """The numbers of all version folders, committed or not, newest first."""
         fs, root = self._fs_path(self.path)
         if not fs.exists(root):
             return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                marker_fs, marker = self._fs_path(f"{self.path}/{name}/{MARKER}")
-                if marker_fs.exists(marker):
-                    out.append(int(name[2:]))
-        return sorted(out)
+        names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+        return sorted((int(name[2:]) for name in names if name.startswith("v=")), reverse=True)
+
+    def _is_committed(self, version: int) -> bool:
+        fs, marker = self._fs_path(f"{self._version_path(version)}/{MARKER}")
+        return fs.exists(marker)
 
     def current_version(self) -> int | None:
-        versions = self.committed_versions()
-        return versions[-1] if versions else None
+        return next(filter(self._is_committed, self._versions()), None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         version = self.current_version() if version is None else version
@@ -79,9 +77,9 @@ class VersionedTable:
 
     def write(self, df: DataFrame, properties: dict | None = None, expected_rows: int | None = None) -> int:
         """Write ``df`` as the next version, check it, then commit it."""
-        version = (self.current_version() or 0) + 1
+        version = max(self._versions(), default=0) + 1
         path = self._version_path(version)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         if expected_rows is not None:
             written = self.spark.read.parquet(path).count()
             if written != expected_rows:
