@@ -2,56 +2,86 @@
 
 The output is a sequence of slots, one document each.  With weight w, the i-th
 document of a source is released at slot i / w and due by slot (i + 1) / w; the
-slots go to the released document that is due first.  At every point of the
-sequence each source is then less than one document away from its target share.
-
-Whole weights repeat: after a cycle of ``cycle`` slots every source has had its
-exact quota.  So one cycle is scheduled, as a small table of (source, document
-in the cycle) to slot, and joined to all documents.  When a source runs out, the
-others share its slots in proportion to their weights, which makes another
-cycle to schedule; there are at most two such changes per source.  Every
-document is placed exactly once.
+slots go to the released document that is due first.  So each source stays within
+one document of its target share, however long the sequence.
+
+The sequence is cut into cycles that are scheduled on their own.  How many
+documents a source has had at the end of a cycle is its exact share of all slots
+so far, rounded so that the sources add up; rounding errors do not add up.  When
+a source runs out, a cycle ends and the others share its slots in proportion to
+their weights.  Every document is placed exactly once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapgate.llm.ordering import with_rank
+from snapgate.session import scratch_folder
 from snapgate.sizing import broadcast_within
 
 CYCLE = 1000
 TEMPERATURE = 0.7
+BATCH = 1_000_000  # quotas held by the driver at once
+TASK = 2_000_000  # comparisons of documents in one task
 
-# Gives each of the slots to the released document that is due first.  quota:
-# documents of each source in the cycle; size: their sum.  The state holds how
-# many each source has had and the slots given so far.
+# Gives each slot of a cycle to the released document that is due first.  jobs:
+# each source's next document (rank), how many it has in the cycle (quota), how
+# many it is ahead of its share (early) and its share of a slot (rate).
 EARLIEST_DEADLINE_FIRST = """
 aggregate(
   sequence(0, size - 1),
-  named_struct('had', transform(quota, n -> 0), 'slots', cast(array() AS array<struct<source: int, job: int>>)),
+  named_struct('jobs', jobs, 'ranks', cast(array() AS array<bigint>)),
   (state, slot) -> transform(
-    array(array_min(filter(transform(quota, (n, s) -> named_struct(
-      'due', if(n > 0, ceil((state.had[s] + 1) * size / greatest(n, 1)), size),
-      'source', s,
-      'open', state.had[s] < n AND state.had[s] * size < (slot + 1) * n)), x -> x.open)).source),
+    array(array_min(transform(state.jobs, (j, s) -> named_struct(
+      'wait', if(j.quota = 0, 2, if(j.early < j.rate * (slot + 1) - 1e-9, 0, 1)),
+      'due', (j.early + 1) / j.rate,
+      'source', s))).source),
     pick -> named_struct(
-      'had', transform(state.had, (n, s) -> if(s = pick, n + 1, n)),
-      'slots', array_append(state.slots, named_struct('source', pick, 'job', state.had[pick]))))[0],
-  state -> state.slots)
+      'jobs', transform(state.jobs, (j, s) -> if(s = pick,
+        named_struct('rank', j.rank + 1, 'quota', j.quota - 1, 'early', j.early + 1, 'rate', j.rate), j)),
+      'ranks', array_append(state.ranks, state.jobs[pick].rank)))[0],
+  state -> state.ranks)
 """
+JOBS = "start long, size int, jobs array<struct<rank: long, quota: int, early: double, rate: double>>"
 
 
-def quotas(weights: list[float], cycle: int) -> list[int]:
-    """Whole numbers that sum to ``cycle``, at least one each, nearest to ``weights``."""
-    exact = [w / sum(weights) * cycle for w in weights]
-    whole = [max(1, int(x)) for x in exact]
-    while sum(whole) != cycle:
-        step = 1 if sum(whole) < cycle else -1
-        able = [i for i in range(len(whole)) if whole[i] + step >= 1]
-        whole[max(able, key=lambda i: (step * (exact[i] - whole[i]), -i))] += step
-    return whole
+def cycles(sizes: list[int], weights: list[float], cycle: int) -> Iterator[tuple]:
+    """Rows of ``JOBS``: the cycles, with the sources that have documents in them.
+
+    Sources are numbered in the order given, their documents one after another.
+    """
+    n, w = np.array(sizes, dtype=np.int64), np.array(weights, dtype=np.float64)
+    total, rank = int(n.sum()), np.cumsum(n) - n
+    # Time runs so that a source gets w documents in a unit of it, until it runs out.
+    order = np.argsort(n / w, kind="stable")
+    ends = (n / w)[order]
+    slots = np.cumsum(n[order]) + ends * (w.sum() - np.cumsum(w[order]))
+    last = np.empty(len(n))
+    last[order] = slots
+    cuts = np.unique(np.concatenate((np.arange(0, total, cycle), np.minimum(np.ceil(slots - 1e-6), total), [total])).astype(np.int64))
+    times = np.interp(cuts, np.append(0, slots), np.append(0, ends))
+    had, share = np.zeros_like(n), np.zeros(len(n))
+    for start, end, time in zip(cuts[:-1].tolist(), cuts[1:].tolist(), times[1:]):
+        due = np.where(last <= end + 1e-6, n, np.minimum(w * time, n))
+        get = np.maximum(np.floor(due + 1e-9).astype(np.int64), had)
+        spare = end - int(get.sum())
+        while spare:
+            step = 1 if spare > 0 else -1
+            able = np.flatnonzero(get < n if spare > 0 else get > had)
+            chosen = able[np.argsort(step * (get - due)[able], kind="stable")[: abs(spare)]]
+            get[chosen] += step
+            spare -= step * len(chosen)
+        size, busy = end - start, np.flatnonzero(get > had)
+        rate = np.maximum((due - share) / size, 1e-12)
+        columns = (rank + had, get - had, had - share, rate)
+        yield start, size, list(zip(*[c[busy].tolist() for c in columns]))
+        had, share = get, due
 
 
 def mix(
@@ -69,8 +99,8 @@ def mix(
     that small sources come up more often than their size says.  Null is a
     source like any other.  Within a source documents come in the order of a
     hash of ``key``; repeated keys and repeated rows each get a slot.  A source
-    with documents but no positive weight, or more sources than half of
-    ``cycle``, is an error.  An empty table stays empty.
+    with documents but no positive weight is an error.  An empty table stays
+    empty.  ``cycle`` slots are scheduled at once; it changes costs, not shares.
     """
     sizes = docs.groupBy(source).agg(F.count(F.lit(1)).alias("n")).orderBy(source).collect()
     if not sizes:
@@ -80,37 +110,19 @@ def mix(
     shares = [weights.get(r[0], 0) if weights is not None else r["n"] ** TEMPERATURE for r in sizes]
     if min(shares) <= 0:
         raise ValueError("every source needs a positive weight")
-    n, quota = [r["n"] for r in sizes], quotas(shares, cycle)
+    n = [r["n"] for r in sizes]
 
-    # A source's supply changes the cycle where it gives its last, partial quota and where it is gone.
-    changes = sorted({0} | {c for a, q in zip(n, quota) for c in (a // q, -(-a // q))})
-    plans = [(c, [min(q, max(0, a - c * q)) for a, q in zip(n, quota)], sum(min(a, c * q) for a, q in zip(n, quota))) for c in changes]
-    plans = [(i, c, given, sum(given), start) for i, (c, given, start) in enumerate(plans) if sum(given)]
+    spark, folder, busy = docs.sparkSession, scratch_folder(docs.sparkSession, "mixture"), min(len(n), cycle)
+    rows = cycles(n, shares, cycle)
+    while batch := list(islice(rows, -(-BATCH // busy))):
+        spark.createDataFrame(batch, JOBS).write.mode("append").parquet(folder)
     schedule = (
-        docs.sparkSession.createDataFrame(plans, "plan int, first_cycle long, quota array<int>, size int, start long")
-        .repartition(len(plans), "plan")
-        .select("plan", "first_cycle", "size", "start", F.posexplode(F.expr(EARLIEST_DEADLINE_FIRST)).alias("place", "given"))
-        .select("plan", "first_cycle", "size", "start", "place", "given.source", "given.job")
-        .toDF("_plan", "_first_cycle", "_size", "_start", "_place", "_source", "_job")
+        spark.read.parquet(folder)
+        .repartition(-(-sum(n) * busy // TASK), "start")
+        .select("start", F.posexplode(F.expr(EARLIEST_DEADLINE_FIRST)).alias("place", "_rank"))
+        .select("_rank", (F.col("start") + F.col("place")).alias("_slot"))
     )
-
     # Sources are numbered in sort order, so a source's documents are one run of ranks.
-    starts = [sum(n[:i]) for i in range(len(n))]
     ranked = with_rank(docs, [source, F.xxhash64(key), key], "_rank")
-    number = F.size(F.filter(_longs(starts), lambda s: s <= F.col("_rank"))) - 1
-    ranked = ranked.withColumn("_source", number)
-    in_source = F.col("_rank") - F.get(_longs(starts), F.col("_source"))
-    ranked = ranked.withColumn("_quota", F.get(_longs(quota), F.col("_source"))).withColumn("_nth", in_source)
-    turn = F.floor(F.col("_nth") / F.col("_quota"))
-    ranked = (
-        ranked.withColumn("_cycle", turn)
-        .withColumn("_job", (F.col("_nth") % F.col("_quota")).cast("int"))
-        .withColumn("_plan", F.size(F.filter(_longs(changes), lambda c: c <= F.col("_cycle"))) - 1)
-    )
-    placed = ranked.join(broadcast_within(schedule, len(plans) * cycle), ["_plan", "_source", "_job"])
-    position = F.col("_start") + (F.col("_cycle") - F.col("_first_cycle")) * F.col("_size") + F.col("_place")
-    return placed.withColumn(slot, position).select(*docs.columns, slot)
-
-
-def _longs(values: list[int]):
-    return F.array(*[F.lit(v).cast("long") for v in values])
+    placed = ranked.join(broadcast_within(schedule, sum(n)), "_rank")
+    return placed.withColumn(slot, F.col("_slot")).select(*docs.columns, slot)

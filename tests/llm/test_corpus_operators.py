@@ -94,6 +94,14 @@ def test_mixture_stays_within_one_document_of_its_weights(spark):
         mixing.mix(docs, weights={"a": 1.0})
 
 
+def test_mixture_does_not_drift_from_weights_that_no_cycle_holds(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "if(id < 10000, 'a', 'b') AS source")
+    mixed = mixing.mix(docs, weights={"a": 1, "b": 2}).orderBy("slot").collect()
+    assert [r["slot"] for r in mixed] == list(range(30_000))
+    given = itertools.accumulate(r["source"] == "a" for r in mixed)
+    assert all(abs(n - slot / 3) < 1 for slot, n in enumerate(given, 1))
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(8**3).selectExpr("int(id % 8) AS x", "int(id div 8 % 8) AS y", "int(id div 64) AS z")
     path = [(r["x"], r["y"], r["z"]) for r in cells.orderBy(sharding.hilbert_index(["x", "y", "z"], 3)).collect()]
