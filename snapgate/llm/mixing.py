@@ -105,8 +105,6 @@ def mix(
     sizes = docs.groupBy(source).agg(F.count(F.lit(1)).alias("n")).orderBy(source).collect()
     if not sizes:
         return docs.withColumn(slot, F.lit(0).cast("long"))
-    if 2 * len(sizes) > cycle:
-        raise ValueError(f"{len(sizes)} sources need a cycle of at least {2 * len(sizes)} slots")
     shares = [weights.get(r[0], 0) if weights is not None else r["n"] ** TEMPERATURE for r in sizes]
     if min(shares) <= 0:
         raise ValueError("every source needs a positive weight")

@@ -102,6 +102,17 @@ def test_mixture_does_not_drift_from_weights_that_no_cycle_holds(spark):
     assert all(abs(n - slot / 3) < 1 for slot, n in enumerate(given, 1))
 
 
+def test_any_number_of_sources_is_mixed(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "if(id < 2000, 'large', concat('host', id % 1000)) AS source")
+    weights = {"large": 1000.0} | {f"host{i}": 1.0 for i in range(1000)}
+    mixed = mixing.mix(docs, weights=weights).orderBy("slot").collect()
+    assert [r["slot"] for r in mixed] == list(range(4000))
+    given = itertools.accumulate(r["source"] == "large" for r in mixed)
+    assert all(abs(n - slot / 2) < 1 for slot, n in enumerate(given, 1))
+    halves = [{r["source"] for r in mixed[start : start + 2000]} for start in (0, 2000)]
+    assert all(len(half) == 1001 for half in halves)
+
+
 def test_hilbert_curve_visits_neighbours(spark):
     cells = spark.range(8**3).selectExpr("int(id % 8) AS x", "int(id div 8 % 8) AS y", "int(id div 64) AS z")
     path = [(r["x"], r["y"], r["z"]) for r in cells.orderBy(sharding.hilbert_index(["x", "y", "z"], 3)).collect()]
