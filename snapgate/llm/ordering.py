@@ -46,6 +46,23 @@ def with_total_before(df: DataFrame, order: list, value: str, total: str) -> Dat
     return _add_earlier_parts(summed.drop("_part"), "_at", F.sum(value), F.col(total), total).select(*df.columns, total)
 
 
+def with_file_place(df: DataFrame, place: str) -> DataFrame:
+    """Adds ``place``: the row's place (long, from 0, gapless) in the Parquet files of one write that ``df`` reads.
+
+    Spark reads files in an order of its own, so only this tells the written order.
+    """
+    before = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        df.groupBy(F.col("_metadata.file_name").alias("_file"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    )
+    rows = df.select(*df.columns, F.col("_metadata.file_name").alias("_name"), F.col("_metadata.row_index").alias("_row"))
+    # One row per file, however many rows the table has.
+    placed = rows.join(F.broadcast(starts), F.col("_name") == F.col("_file"))
+    return placed.withColumn(place, F.col("_start") + F.col("_row")).select(*df.columns, place)
+
+
 def _placed(df: DataFrame, order: list, at: str) -> DataFrame:
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     return settle(ordered.withColumn(at, F.monotonically_increasing_id()), "ordered")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgate.llm import bpe, language, mixing, quality, shingle_join
+from snapgate.llm.ordering import with_file_place
 from snapgate.llm.queries import BYTE_RANKS
 from snapgate.sizing import bounded_broadcast
 
@@ -53,7 +54,11 @@ def in_mixed_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' token ids, in the order of ``docs``: doc_id, source, n_tokens, ids."""
+    """The documents' token ids: doc_id, source, n_tokens, ids, slot.
+
+    ``docs`` is read from the files of the mixture; ``slot`` is the document's place in it.
+    """
     ranks = bpe.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS))
     code = bpe.encode_text(F.col("text"), ranks)
-    return docs.select("doc_id", "source", code.alias("code")).select("doc_id", "source", "code.*")
+    placed = with_file_place(docs.select("doc_id", "source", "text"), "slot")
+    return placed.select("doc_id", "source", code.alias("code"), "slot").select("doc_id", "source", "code.*", "slot")
