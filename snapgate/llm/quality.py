@@ -3,8 +3,8 @@
 Every document is measured against a few rules.  The failures are added up by
 host, and each host's failure rate is shrunk towards the rate of all hosts by a
 beta prior fitted to them, so that a host with three documents is not condemned
-for two bad ones.  A host whose shrunk rate is above the limit loses all its
-documents; elsewhere only the documents that fail go.
+for two bad ones.  A host whose own and shrunk rates are above the limit loses
+all its documents; elsewhere only the documents that fail go.
 """
 
 from __future__ import annotations
@@ -82,15 +82,27 @@ def _fails(rules: dict) -> Column:
 def host_rates(measured: DataFrame, host: str) -> DataFrame:
     """``host, n, failed, rate`` for each host of the measured documents.
 
-    The beta prior has the mean and spread of the hosts' own failure rates
-    (method of moments); ``rate`` is the host's posterior mean.
+    The beta prior has the mean and spread of the hosts' true failure rates
+    (method of moments): what their observed rates vary by chance, the more the
+    fewer documents they have, is taken off.  ``rate`` is the host's posterior mean.
     """
     counts = measured.groupBy(F.col(host).alias("host")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(_fails(RULES)).alias("failed")
     )
-    share = F.col("failed") / F.col("n")
-    prior = counts.agg((F.sum("failed") / F.sum("n")).alias("mean"), F.var_pop(share).alias("spread")).first()
-    mean, spread = prior["mean"] or 0.0, prior["spread"] or 0.0
+    n, failed = F.col("n").cast("double"), F.col("failed").cast("double")
+    sums = counts.agg(
+        F.count(F.lit(1)).alias("hosts"),
+        F.sum(n).alias("n"),
+        F.sum(n * n).alias("n_squared"),
+        F.sum(failed).alias("failed"),
+        F.sum(failed * failed / n).alias("failed_squared"),
+    ).first()
+    total = sums["n"] or 1.0
+    mean = (sums["failed"] or 0.0) / total
+    chance = (sums["hosts"] - 1) * mean * (1 - mean)
+    varied = (sums["failed_squared"] or 0.0) - total * mean**2 - chance
+    freedom = total - (sums["n_squared"] or 0.0) / total - (sums["hosts"] - 1)
+    spread = varied / freedom if freedom > 0 else 0.0
     weight = mean * (1 - mean) / spread - 1 if spread > 0 else MAX_PRIOR
     weight = min(max(weight, MIN_PRIOR), MAX_PRIOR)
     return counts.withColumn("rate", (F.col("failed") + mean * weight) / (F.col("n") + weight))
@@ -100,18 +112,19 @@ def judge(measured: DataFrame, host: str = "source", max_host_rate: float = MAX_
     """Adds to ``_quality`` of the output of :func:`measure`: base_failed,
     host_rate and kept.
 
-    A document is kept if it fails no rule and its host's shrunk failure rate is
-    at most ``max_host_rate``.  Documents without a host form a host of their
+    A document is kept if it fails no rule and its host's failure rate, as
+    observed or shrunk, is at most ``max_host_rate``.  Documents without a host form a host of their
     own.  The measured rows are written once and read for both the hosts' rates
     and the verdicts, so drop columns that are not needed before.
     """
     rows = settle(measured, "quality")
-    rates = host_rates(rows, host).select(F.col("host").alias("_host"), F.col("rate").alias("_rate"))
+    bad = (F.col("rate") > max_host_rate) & (F.col("failed") > max_host_rate * F.col("n"))
+    rates = host_rates(rows, host).select(F.col("host").alias("_host"), F.col("rate").alias("_rate"), bad.alias("_bad"))
     joined = rows.join(bounded_broadcast(rates), F.col(host).eqNullSafe(F.col("_host")), "left")
     verdict = (
         F.col(MEASURES)
         .withField("base_failed", _fails(BASE_RULES))
         .withField("host_rate", F.col("_rate"))
-        .withField("kept", ~_fails(RULES) & (F.col("_rate") <= max_host_rate))
+        .withField("kept", ~_fails(RULES) & ~F.col("_bad"))
     )
     return joined.withColumn(MEASURES, verdict).select(*measured.columns)

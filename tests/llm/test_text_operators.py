@@ -104,6 +104,16 @@ def test_a_bad_host_loses_its_documents_and_a_small_one_does_not(spark):
     assert quality.judge(quality.measure(docs.limit(0))).count() == 0
 
 
+def test_clean_documents_of_small_hosts_stay_among_many_small_hosts(spark):
+    good, bad = " ".join(f"word{i}" for i in range(80)), "too short"
+    for failing in (0.2, 0.7):
+        rows = [(f"single{i}", bad if i < 200 * failing else good) for i in range(200)]
+        rows += [("small", bad), ("small", bad), ("small", good)] if failing < 0.5 else []
+        docs = spark.createDataFrame(rows, "source string, text string")
+        kept = quality.judge(quality.measure(docs)).filter("_quality.kept").count()
+        assert kept == sum(text == good for _, text in rows)
+
+
 def test_languages_are_told_apart_on_held_out_text(spark):
     # Invented words from two alphabets of syllables.
     rng = np.random.default_rng(1)
