@@ -227,13 +227,14 @@ def _prefix_pairs(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id: long, text: string) to ``doc_id, text_key, n_shingles, component_id``.
+    """``docs`` (doc_id: long, text: string) to ``doc_id, text_key, n_shingles, component_id, component``.
 
     One row per row of ``docs``.  ``component_id`` is the smallest doc_id that
     links reach, the document's own included; ``text_key`` hashes the text.  Null
     and wordless texts have no shingles and link with nothing.  Repeated rows
     and repeated ids are documents of their own that link like any others; a
-    null id never names a component that has another id.  Sets and shingles are
+    null id never names a component that has another id.  ``component`` (null
+    without shingles) tells components apart whose ids are the same.  Sets and shingles are
     told apart by 64-bit hashes.
     """
     docs = docs.select("doc_id", "text")
@@ -255,9 +256,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own = prefixes.filter("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("least"))
     rooted = own.join(roots.toDF("set_key", "root"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(least, "root").select("set_key", "component_id")
+    named = rooted.join(least, "root").select("set_key", "component_id", F.col("root").alias("component"))
     return (
         prefixes.select("doc_id", "text_key", "n_shingles", "set_key")
         .join(named, "set_key", "left")
-        .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component")
     )

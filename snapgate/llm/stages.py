@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgate.llm import bpe, language, mixing, quality, shingle_join
-from snapgate.llm.ordering import with_file_place
+from snapgate.llm.ordering import settle, with_file_place
 from snapgate.llm.queries import BYTE_RANKS
 from snapgate.sizing import bounded_broadcast
 
@@ -33,8 +33,14 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: the one with the
     smallest id, and of several rows with that id one with the smallest text hash."""
-    groups = shingle_join.near_duplicates(docs)
-    spare = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    groups = settle(shingle_join.near_duplicates(docs).filter("component IS NOT NULL").select("doc_id", "text_key", "component"), "groups")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    ends = groups.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first <> last")
+    spare = (
+        groups.join(bounded_broadcast(ends.select("component", "first")), "component")
+        .filter(place != F.col("first"))
+        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    )
     kept = docs.join(
         bounded_broadcast(spare.distinct()),
         F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")),

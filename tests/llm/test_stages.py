@@ -30,3 +30,14 @@ def test_token_ids_keep_their_place_in_the_mixture(spark, small_splits):
     encoded = stages.encode(spark, spark.read.parquet(folder), "")
     wanted = {r["doc_id"]: r["slot"] for r in mixing.mix(docs.select("doc_id", "source")).collect()}
     assert {r["doc_id"]: r["slot"] for r in encoded.select("doc_id", "slot").collect()} == wanted
+
+
+def test_one_near_copy_stays_when_ids_are_repeated_or_null(spark):
+    def text(name, last):
+        return " ".join([*(f"{name}{i}" for i in range(100)), last])
+
+    rows = [(i, text(f"{name}{i}", last)) for i in (7, None) for name in "ab" for last in ("x", "y", "z")]
+    rows += [(3, text("c", "x")), (None, text("c", "y")), (4, text("c", "z")), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r["doc_id"], (r["text"] or "")[:2]) for r in stages.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(7, "a7"), (7, "b7"), (None, "aN"), (None, "bN"), (3, "c0"), (5, ""), (6, "")], key=str)
