@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapgate.llm.ordering import with_rank
+from snapgate.sizing import bounded_broadcast
 
 BITS = 4  # 16 levels in each dimension
 
@@ -44,12 +45,14 @@ def hilbert_index(levels: list[str], bits: int = BITS) -> Column:
     return F.expr(HILBERT.format(levels=", ".join(levels), dims=len(levels), bits=bits))
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """The column as a double in the same order; of a string the first six bytes count."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        start = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(start, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _numbered(docs: DataFrame, name: str, number: str) -> DataFrame:
+    """Adds ``number``: the column as a double in the same order; of a string, the
+    rank of its whole value among the distinct ones."""
+    if not isinstance(docs.schema[name].dataType, T.StringType):
+        return docs.withColumn(number, F.col(name).cast("double"))
+    values = docs.select(F.col(name).alias("_value")).filter("_value IS NOT NULL").distinct()
+    ranks = with_rank(values, ["_value"], "_nth").select("_value", F.col("_nth").cast("double").alias(number))
+    return docs.join(bounded_broadcast(ranks), F.col(name) == F.col("_value"), "left").drop("_value")
 
 
 def shard_by_curve(
@@ -62,15 +65,17 @@ def shard_by_curve(
     nearly unique column.  Shards differ by at most one row, whatever cells or
     values are frequent; with fewer rows than shards some are left out.
     """
-    numbers = docs.select([_number(docs, name).alias(f"_{i}") for i, name in enumerate(dimensions)])
+    numbered, numbers = docs, [f"_number_{i}" for i in range(len(dimensions))]
+    for name, number in zip(dimensions, numbers, strict=True):
+        numbered = _numbered(numbered, name, number)
     steps = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    cuts = numbers.agg(F.count(F.lit(1)), *[F.percentile_approx(c, steps) for c in numbers.columns]).first()
+    cuts = numbered.agg(F.count(F.lit(1)), *[F.percentile_approx(c, steps) for c in numbers]).first()
     total, names = cuts[0], [f"_level_{i}" for i in range(len(dimensions))]
     levels = {}
-    for level, name, marks in zip(names, dimensions, cuts[1:], strict=True):
-        above = [F.when(_number(docs, name) > mark, 1).otherwise(0) for mark in marks or []]
+    for level, number, marks in zip(names, numbers, cuts[1:], strict=True):
+        above = [F.when(F.col(number) > mark, 1).otherwise(0) for mark in marks or []]
         levels[level] = sum(above, F.lit(0))
-    placed = docs.withColumns(levels).withColumn("_curve", hilbert_index(names)).drop(*names)
+    placed = numbered.withColumns(levels).withColumn("_curve", hilbert_index(names)).drop(*names, *numbers)
     ranked = with_rank(placed, ["_curve", *ties], "_rank")
     number = F.expr(f"_rank * {shards} div {max(total, 1)}")
     first = F.expr(f"({shard} * {total}L + {shards - 1}) div {shards}")

@@ -129,6 +129,12 @@ def test_shards_differ_by_one_row_at_most(spark):
     assert sharding.shard_by_curve(docs.limit(0), ["lang", "size"], ["doc_id"], 8).count() == 0
 
 
+def test_strings_with_a_common_start_are_told_apart_by_shards(spark):
+    docs = spark.range(160).selectExpr("id AS doc_id", "concat('https://host', id % 8) AS source")
+    found = sharding.shard_by_curve(docs, ["source"], ["doc_id"], 8)
+    assert [r["n"] for r in found.groupBy("shard").agg(F.count_distinct("source").alias("n")).collect()] == [1] * 8
+
+
 def test_archives_round_trip_with_revisits(spark):
     rows = [(1, "http://x/1", b"same"), (5, "http://x/\r\n5", b"same"), (3, None, None), (None, "u", b"other\r\n\r\nlines")]
     pages = warc.with_revisits(spark.createDataFrame(rows, "page_id long, uri string, payload binary"))
