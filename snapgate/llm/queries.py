@@ -1,7 +1,7 @@
 """One entry point per corpus job over a folder of tables.
 
-``tables_dir`` holds ``documents``, ``embeddings``, ``pages`` and
-``conversations`` as Parquet; ``tokenizers`` is the folder with the tokenizer
+``tables_dir`` holds ``documents``, ``embeddings``, ``pages``,
+``benchmark`` and ``conversations`` as Parquet; ``tokenizers`` is the folder with the tokenizer
 files and defaults to the environment variable TOKENIZER_DIR.
 """
 
@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgate.llm import bpe, language, mixing, quality, sharding, shingle_join, token_store, vectors, warc
+from snapgate.llm import (
+    bpe,
+    clustering,
+    decontamination,
+    language,
+    mixing,
+    quality,
+    sharding,
+    shingle_join,
+    token_store,
+    vectors,
+    warc,
+    whitening,
+)
 from snapgate.llm.ordering import with_total_before
 from snapgate.session import scratch_folder
 
@@ -126,3 +139,30 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, component and verdict of every vector among all embeddings."""
     return vectors.link_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place on the first eight whitened components of all embeddings."""
+    found = whitening.whiten(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding after five rounds of k-means with 40 centroids."""
+    found = clustering.cluster_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every document repeats passages of benchmark items, and of which ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, _table(spark, tables_dir, "benchmark"))
+    items = F.array_sort(F.array_distinct("matches.item_id"))
+    return found.withColumn("items", items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
