@@ -13,10 +13,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapgate.operators import catalog, compare, registry, snapshots
+from snapgate.functions.timefmt import wall_time
+from snapgate.operators import (
+    access,
+    catalog,
+    compare,
+    estimates,
+    freshness,
+    history,
+    learning,
+    registry,
+    snapshots,
+    tracker,
+)
+from snapgate.plans import preflight as preflight_plan
+from snapgate.plans import publish as publish_plan
+from snapgate.plans import publishing, targets
 from snapgate.session import scratch_folder
+from snapgate.sizing import broadcast_within
 from snapgate.sources.tables import Tables
 from snapgate.sources.versioned import VersionedTable, is_folder
+from snapgate.streaming import run_log as run_stream
 
 
 class Context:
@@ -257,8 +274,6 @@ def change_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Run history ----------------------------------------------------------------
 
-from snapgate.operators import history  # noqa: E402
-
 
 def rowcount_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.rowcount_history(Tables(spark, tables_dir).run_log)
@@ -300,9 +315,6 @@ def run_sessions(spark: SparkSession, tables_dir: str, gap_hours: float = histor
 
 # Access -------------------------------------------------------------------
 
-from snapgate.functions.timefmt import wall_time  # noqa: E402
-from snapgate.operators import access, freshness, tracker  # noqa: E402
-
 
 def current_grantees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return access.current_grantees(Tables(spark, tables_dir).role_grants)
@@ -419,8 +431,6 @@ def rows_since_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFram
     ).dropDuplicates(["account", "table_name"])
     subject = act.join(stored, ["account", "table_name"], "left")
     lookup = subject.withColumnRenamed("account", "table_schema")
-    from snapgate.sizing import broadcast_within
-
     rows = c.t.table_rows.select("table_schema", "table_name", "row_version").join(
         broadcast_within(lookup, c.registry_rows), ["table_schema", "table_name"]
     )
@@ -577,8 +587,6 @@ def stale_datasets(spark: SparkSession, tables_dir: str, as_of=None, days: int =
 
 # Preflight -------------------------------------------------------------------
 
-from snapgate.plans import preflight as preflight_plan  # noqa: E402
-
 
 def _preflight(c: Context, table_rows: DataFrame | None = None) -> DataFrame:
     return preflight_plan.preflight_checks(
@@ -605,8 +613,6 @@ def account_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Publishing pass -----------------------------------------------------------
 
-from snapgate.plans import publish as publish_plan  # noqa: E402
-from snapgate.plans import publishing  # noqa: E402
 
 DEFAULT_RUN_ID = "manual__snapgate"
 
@@ -629,6 +635,26 @@ def publish_snapshots(
     return publish_plan.publish_snapshots(report, c.active, c.t.table_listing, c.t.table_rows, store, run_id, c.registry_rows, force)
 
 
+def rollback_publish(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run_id: str = DEFAULT_RUN_ID, force=()
+) -> DataFrame:
+    """Publish like :func:`publish_snapshots`, then undo the run: what it wrote and
+    what each of its tables holds again.  To undo a run of long ago, use
+    ``PublishedStore.undo``."""
+    root = work_dir or scratch_folder(spark, "pass")
+    receipts = _write_table(spark, publish_snapshots(spark, tables_dir, root, run_id, force), None, "receipts")
+    store = publish_plan.PublishedStore(spark, f"{root}/published", base_rows=Tables(spark, tables_dir).table_rows)
+    return publish_plan.undo_publishing(store, receipts, run_id)
+
+
+def create_missing_targets(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Create the published tables that new datasets lack, in the catalog layer of
+    ``work_dir``; the columns of the tables created by this call."""
+    c = Context(spark, tables_dir)
+    created = targets.CreatedTables(spark, work_dir or scratch_folder(spark, "targets"))
+    return targets.create_missing_targets(c.active, c.t.table_listing, c.t.column_listing, created)
+
+
 def publish_all_datasets(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, run_id: str = DEFAULT_RUN_ID, as_of=None, force=()
 ) -> DataFrame:
@@ -676,8 +702,6 @@ def tracker_incremental_merge(
 
 # Streaming -----------------------------------------------------------------
 
-from snapgate.streaming import run_log as run_stream  # noqa: E402
-
 
 def _run_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A run log that is a folder is streamed file by file; a single file is picked by name."""
@@ -717,8 +741,6 @@ def stream_freshness_outbox(spark: SparkSession, tables_dir: str, work_dir: str
 
 # Estimates -----------------------------------------------------------------
 
-from snapgate.operators import estimates  # noqa: E402
-
 
 def approx_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.approx_distinct_rows(Tables(spark, tables_dir).table_rows)
@@ -747,8 +769,6 @@ def approx_freshness_lag_quantiles(spark: SparkSession, tables_dir: str, as_of=N
 
 # Learned signals -------------------------------------------------------------
 
-from snapgate.operators import learning  # noqa: E402
-
 
 def learned_rowcount_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learning.learned_rowcount_band(history.rowcount_history(Tables(spark, tables_dir).run_log))

@@ -14,21 +14,27 @@ counts differ stays as it was and stops no other.  Readers resolve
 each published table through the newest committed manifest, so a stopped run
 never exposes a partial table and tables not published keep their rows.
 Tables never published by this store read from the base rows it was given.
+
+Every entry of the manifest names the manifest version whose entry it replaced,
+so a run can be undone: its tables are pointed back at the rows they held before,
+all in one new manifest version.  Undoing moves no rows, and runs can be undone
+one after another back to the base rows.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgate.operators.catalog import listed_tables
 from snapgate.operators.snapshots import DATA_COLUMN_NAMES, table_stats
-from snapgate.sizing import broadcast_within
+from snapgate.sizing import bounded_broadcast, broadcast_within
 from snapgate.sources.versioned import VersionedTable
 
 TABLE_KEY = ["table_schema", "table_name"]
+ENTRY = "table_schema string, table_name string, run_id string, path string, rows long, replaced int"
 
 
 def tables_to_stage(active: DataFrame, table_listing: DataFrame) -> DataFrame:
@@ -76,7 +82,9 @@ class PublishedStore:
         return f"{self.root}/data/run={attempt}"
 
     def entries(self) -> DataFrame | None:
-        """(table_schema, table_name, run_id, path, rows) of every table this store publishes."""
+        """(table_schema, table_name, run_id, path, rows, replaced) of every table this
+        store publishes.  ``run_id`` is the attempt that wrote it, ``replaced`` the
+        manifest version whose entry it replaced; null means the base rows."""
         return self.manifest.read()
 
     def rows(self) -> DataFrame:
@@ -87,11 +95,13 @@ class PublishedStore:
         if entries is None:
             return base
         paths = [r["path"] for r in entries.select("path").distinct().collect()]
+        if not paths and base is not None:
+            return base
         schema = self.base_rows.select(*cols).schema.add("run", "string") if self.base_rows is not None else None
         reader = self.spark.read.option("basePath", f"{self.root}/data")
         written = (
             (reader.schema(schema) if schema is not None else reader).parquet(*paths)
-            .join(F.broadcast(entries.select(*TABLE_KEY, "run_id").withColumnRenamed("run_id", "run")), [*TABLE_KEY, "run"], "left_semi")
+            .join(bounded_broadcast(entries.select(*TABLE_KEY, F.col("run_id").alias("run"))), [*TABLE_KEY, "run"], "left_semi")
             .select(*cols)
         )
         if base is None:
@@ -111,14 +121,80 @@ class PublishedStore:
         dealt.write.partitionBy(*TABLE_KEY).parquet(path)
         written = self.spark.read.schema(out.schema).parquet(path).groupBy(*TABLE_KEY).agg(F.count(F.lit(1)).alias("written"))
         check = expected.join(written, TABLE_KEY, "left").withColumn("written", F.coalesce("written", F.lit(0)).cast("long"))
-        new_entries = check.filter(F.col("written") == F.col("rows")).select(
-            *TABLE_KEY, F.lit(attempt).alias("run_id"), F.lit(path).alias("path"), F.col("written").alias("rows")
+        version = self.manifest.current_version()
+        old = self.manifest.read(version) if version else self.spark.createDataFrame([], ENTRY)
+        # A rerun of a run replaces its own rows, not those to go back to.
+        replaced = F.when(F.col("old.run_id").isNull(), None).when(_of_run("old.run_id", run_id), F.col("old.replaced"))
+        new_entries = (
+            check.filter(F.col("written") == F.col("rows"))
+            .join(old.select(*TABLE_KEY, F.struct("run_id", "replaced").alias("old")), TABLE_KEY, "left")
+            .select(
+                *TABLE_KEY,
+                F.lit(attempt).alias("run_id"),
+                F.lit(path).alias("path"),
+                F.col("written").alias("rows"),
+                replaced.otherwise(F.lit(version)).cast("int").alias("replaced"),
+            )
         )
-        old = self.entries()
-        manifest = new_entries if old is None else old.join(new_entries.select(*TABLE_KEY), TABLE_KEY, "left_anti").unionByName(new_entries)
+        manifest = old.join(new_entries.select(*TABLE_KEY), TABLE_KEY, "left_anti").unionByName(new_entries)
         self.manifest.write(manifest, {"run_id": run_id})
         return new_entries.select(*TABLE_KEY, F.col("rows").alias("rows_written"))
 
+    def undo(self, run_id: str) -> DataFrame:
+        """Give every table that the run published the rows it held before.
+
+        Returns (table key, rows_published, rows_restored), one row per table; a
+        table without earlier rows is empty again.  Tables that a later run has
+        published since keep that run's rows.  Undoing a run again changes
+        nothing and returns the same rows."""
+        version, undone = self.manifest.current_version(), None
+        if version and self.manifest.read(version).filter(_of_run("run_id", run_id)).isEmpty():
+            done = (self.manifest.properties(v) for v in self.manifest.committed_versions())
+            undone = next((p["undone_from"] for p in done if p.get("undone") == run_id), None)
+            version = undone
+        if version is None:
+            return self.spark.createDataFrame([], "table_schema string, table_name string, rows_published long, rows_restored long")
+        entries = self.manifest.read(version)
+        published = entries.filter(_of_run("run_id", run_id))
+        if undone is None:
+            self.manifest.write(
+                entries.join(published.select(*TABLE_KEY), TABLE_KEY, "left_anti").unionByName(self._replaced_by(published)),
+                {"undone": run_id, "undone_from": version},
+            )
+        now = table_stats_of(self.rows(), published.select(*TABLE_KEY))
+        return published.join(now, TABLE_KEY, "left").select(
+            *TABLE_KEY,
+            F.col("rows").alias("rows_published"),
+            F.coalesce("row_count", F.lit(0)).cast("long").alias("rows_restored"),
+        )
+
+    def _replaced_by(self, entries: DataFrame) -> DataFrame:
+        """The manifest entries that ``entries`` replaced."""
+        versions = [r[0] for r in entries.select("replaced").distinct().collect() if r[0] is not None]
+        if not versions:
+            return entries.limit(0)
+        wanted = entries.select(*TABLE_KEY, F.col("replaced").alias("v"))
+        return self.manifest.read_versions(versions).join(wanted, [*TABLE_KEY, "v"], "left_semi").select(*entries.columns)
+
+
+def _of_run(attempt: str, run_id: str) -> Column:
+    """Whether an attempt (``<run_id>-<12 hexadecimal digits>``) belongs to the run."""
+    return F.col(attempt).substr(F.lit(1), F.length(attempt) - 13) == run_id
+
+
+def table_stats_of(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """(table key, row_count) of the given tables that have rows."""
+    return rows.join(bounded_broadcast(tables), TABLE_KEY, "left_semi").groupBy(*TABLE_KEY).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def undo_publishing(store: PublishedStore, receipts: DataFrame, run_id: str) -> DataFrame:
+    """Undo a run; one row per dataset of its ``receipts``: the rows the run
+    wrote and the rows that its published table holds again."""
+    undone = store.undo(run_id).withColumnRenamed("table_schema", "viewer_schema")
+    return receipts.join(undone, ["viewer_schema", "table_name"]).select(
+        "account", "table_name", "viewer_schema", "rows_published", "rows_restored"
+    )
+
 
 def publish_snapshots(
     report: DataFrame,

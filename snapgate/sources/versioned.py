@@ -62,6 +62,14 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._version_path(version))
 
+    def read_versions(self, versions: list[int]) -> DataFrame:
+        """The rows of several versions, each with its number as ``v``."""
+        return self.spark.read.option("basePath", self.path).parquet(*map(self._version_path, versions))
+
+    def committed_versions(self) -> list[int]:
+        """The numbers of all committed versions, newest first."""
+        return list(filter(self._is_committed, self._versions()))
+
     def properties(self, version: int | None = None) -> dict:
         version = self.current_version() if version is None else version
         if version is None:

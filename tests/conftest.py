@@ -13,12 +13,12 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from snapgate.session import build_session
+from snapgate.sources.tables import SCHEMAS, table_path
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-from snapgate.session import build_session  # noqa: E402
-from snapgate.sources.tables import SCHEMAS, table_path  # noqa: E402
-
 PROJECT_TABLES = sorted(n for n in SCHEMAS)
 
 
