@@ -656,12 +656,13 @@ def create_missing_targets(spark: SparkSession, tables_dir: str, work_dir: str |
 
 
 def publish_all_datasets(
-    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run_id: str = DEFAULT_RUN_ID, as_of=None, force=()
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run_id: str = DEFAULT_RUN_ID, as_of=None, force=(), sensitive: tuple[str, ...] = ()
 ) -> DataFrame:
+    """The whole pass; ``sensitive`` departments grant nothing to the administrators' shared role."""
     c = Context(spark, tables_dir)
     root = work_dir or scratch_folder(spark, "pass")
     as_of = as_of or default_as_of(c.t)
-    out = publishing.run_pass(spark, c.t, c.active, c.registry_rows, root, run_id, as_of, force)
+    out = publishing.run_pass(spark, c.t, c.active, c.registry_rows, root, run_id, as_of, force, sensitive)
     return _write_table(spark, out, f"{root}/outcomes/{run_id}-{uuid.uuid4().hex[:12]}", "outcomes")
 
 
@@ -674,6 +675,7 @@ def publish_one_dataset(
     run_id: str = DEFAULT_RUN_ID,
     as_of=None,
     force: bool = False,
+    sensitive: tuple[str, ...] = (),
 ) -> DataFrame:
     """The pass for one dataset; by default the compared dataset with the largest source."""
     c = Context(spark, tables_dir)
@@ -684,7 +686,7 @@ def publish_one_dataset(
     one = c.active.filter((F.col("account") == account) & (F.col("table_name") == table))
     forced = [(account, table)] if force else []
     as_of = as_of or default_as_of(c.t)
-    out = publishing.run_pass(spark, c.t, one, c.registry_rows, root, run_id, as_of, forced)
+    out = publishing.run_pass(spark, c.t, one, c.registry_rows, root, run_id, as_of, forced, sensitive)
     return _write_table(spark, out, f"{root}/outcomes/{run_id}-{uuid.uuid4().hex[:12]}", "outcomes")
 
 

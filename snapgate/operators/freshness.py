@@ -116,8 +116,8 @@ def portal_item_match(active: DataFrame, portal_items: DataFrame) -> DataFrame:
 
 
 def changed_runs(run_log: DataFrame, active: DataFrame) -> DataFrame:
-    """Distinct runs that found changed data, with both facts, of active datasets;
-    keyed by the lower-cased owner and table."""
+    """Runs that found changed data, with both facts, of active datasets; keyed by
+    the lower-cased owner and table, each with its greatest ``recorded``."""
     runs = (
         run_log.filter(
             F.coalesce("tables_different", F.lit(False)) & F.col("xmin_num").isNotNull() & F.col("row_count").isNotNull()
@@ -129,7 +129,8 @@ def changed_runs(run_log: DataFrame, active: DataFrame) -> DataFrame:
             "try_number",
             "recorded",
         )
-        .dropDuplicates(["account", "table_name", "dag_run_id", "try_number"])
+        .groupBy("account", "table_name", "dag_run_id", "try_number")
+        .agg(F.max("recorded").alias("recorded"))
     )
     return runs.join(active.select("account", "table_name", "upload_to_ago"), ["account", "table_name"])
 

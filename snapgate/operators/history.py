@@ -159,8 +159,10 @@ DEFAULT_SESSION_GAP_HOURS = 6
 
 
 def run_sessions(run_log: DataFrame, gap_hours: float = DEFAULT_SESSION_GAP_HOURS) -> DataFrame:
-    """Bursts of runs per dataset separated by more than ``gap_hours`` of quiet."""
-    runs = keyed_runs(run_log).select(*RUN_KEY, "recorded")
+    """Bursts of runs per dataset separated by more than ``gap_hours`` of quiet.
+
+    A run delivered with several times counts once, at the latest of them."""
+    runs = run_log.withColumns({c: F.lower(c) for c in KEYS}).groupBy(*RUN_KEY).agg(F.max("recorded").alias("recorded"))
     with_prev = ordered_scan(runs, KEYS, RUN_ORDER, [("prev_recorded", "recorded", "lag")])
     gap_micros = int(gap_hours * 3600 * 1_000_000)
     starts = with_prev.withColumn(

@@ -7,6 +7,9 @@ dag_run_id, try_number) and the latest change time.  So replaying runs, late
 runs and any split of the log into batches give the same tracker, and the fold
 combines map-side, so a dataset with a large share of runs costs no more than
 its scan.
+
+A tracker that is kept current by many small batches lies in hash buckets
+(``tracker_table``), so that a batch rewrites only the buckets it changes.
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapgate.operators.sequence import ordered_scan
 from snapgate.sizing import bounded_broadcast
+from snapgate.sources.keyed import KeyedTable
 
 TRACKER_COLUMNS = ("table_owner", "table_name", "xmin_num", "status", "row_count", "recorded", "data_last_updated")
 FINISHED = "finished"
@@ -80,6 +84,21 @@ def tracker_upsert(tracker: DataFrame, run_log: DataFrame) -> DataFrame:
     return merge_folded(tracker, fold_runs(usable_runs(run_log)))
 
 
+def tracker_table(spark: SparkSession, path: str, stored: DataFrame) -> KeyedTable:
+    """The bucketed tracker at ``path``, which starts with the rows of ``stored``."""
+    start = stored.select(*TRACKER_COLUMNS)
+    table = KeyedTable(spark, path, ["table_owner", "table_name"], start.schema)
+    if table.index.current_version() is None:
+        table.update(start, lambda _: start.dropDuplicates(table.keys))
+    return table
+
+
+def upsert_buckets(table: KeyedTable, run_log: DataFrame, properties: dict | None = None) -> int:
+    """Fold the runs into the buckets that hold their datasets; the number of buckets written."""
+    runs = usable_runs(run_log)
+    return table.update(runs, lambda stored: merge_folded(stored, fold_runs(runs)), properties)
+
+
 def in_window(run_log: DataFrame, from_ts, to_ts) -> DataFrame:
     """Runs that arrived in (from_ts, to_ts] by ``ingested_at``; None is unbounded."""
     cond = F.lit(True)

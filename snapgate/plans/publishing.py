@@ -153,16 +153,15 @@ def tracker_incremental_merge(spark: SparkSession, t: Tables, root: str, to_ts=N
     """Apply the runs that arrived after ``from_ts`` (exclusive; None = the
     stored window end) up to ``to_ts`` (inclusive; None = everything arrived).
 
+    Only the parts of the tracker that hold datasets of these runs are rewritten.
     The end is stored in microseconds since 1970 UTC, so the time zones of the
     session and the machine make no difference, and it never moves back."""
-    table = VersionedTable(spark, f"{root}/tracker_incremental")
+    table = tracker.tracker_table(spark, f"{root}/tracker_incremental", t.xmin_tracker)
     stored = table.properties().get("window_end_micros")
     if from_ts is None and stored is not None:
         from_ts = F.timestamp_micros(F.lit(stored))
-    base = table.read()
     window = tracker.in_window(t.run_log, from_ts, to_ts)
     last = F.max("ingested_at") if to_ts is None else F.lit(to_ts).cast("timestamp")
     end = window.agg(F.unix_micros(last)).first()[0]
-    merged = tracker.tracker_upsert(t.xmin_tracker if base is None else base, window)
-    table.write(merged, {"window_end_micros": max((v for v in (stored, end) if v is not None), default=None)})
+    tracker.upsert_buckets(table, window, {"window_end_micros": max((v for v in (stored, end) if v is not None), default=None)})
     return table.read()

@@ -74,7 +74,7 @@ def test_incremental_merge_does_not_depend_on_the_time_zone(spark, sf0001):
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
         jobs.tracker_incremental_merge(spark, sf0001, root, to_ts=F.timestamp_micros(F.lit(middle)))
-        assert VersionedTable(spark, f"{root}/tracker_incremental").properties()["window_end_micros"] == middle
+        assert VersionedTable(spark, f"{root}/tracker_incremental/index").properties()["window_end_micros"] == middle
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     stepped = jobs.tracker_incremental_merge(spark, sf0001, root)
