@@ -4,7 +4,8 @@ Every document is measured against a few rules.  The failures are added up by
 host, and each host's failure rate is shrunk towards the rate of all hosts by a
 beta prior fitted to them, so that a host with three documents is not condemned
 for two bad ones.  A host whose own and shrunk rates are above the limit loses
-all its documents; elsewhere only the documents that fail go.
+all its documents.  Elsewhere only documents that fail a base rule go; the other
+rules are signs of a bad host, not grounds against a single document.
 """
 
 from __future__ import annotations
@@ -112,8 +113,8 @@ def judge(measured: DataFrame, host: str = "source", max_host_rate: float = MAX_
     """Adds to ``_quality`` of the output of :func:`measure`: base_failed,
     host_rate and kept.
 
-    A document is kept if it fails no rule and its host's failure rate, as
-    observed or shrunk, is at most ``max_host_rate``.  Documents without a host form a host of their
+    A document is kept if it fails no base rule and its host's failure rate by all
+    rules, as observed or shrunk, is at most ``max_host_rate``.  Documents without a host form a host of their
     own.  The measured rows are written once and read for both the hosts' rates
     and the verdicts, so drop columns that are not needed before.
     """
@@ -125,6 +126,6 @@ def judge(measured: DataFrame, host: str = "source", max_host_rate: float = MAX_
         F.col(MEASURES)
         .withField("base_failed", _fails(BASE_RULES))
         .withField("host_rate", F.col("_rate"))
-        .withField("kept", ~_fails(RULES) & ~F.col("_bad"))
+        .withField("kept", ~_fails(BASE_RULES) & ~F.col("_bad"))
     )
     return joined.withColumn(MEASURES, verdict).select(*measured.columns)

@@ -1,13 +1,15 @@
 """The stages of the corpus pipeline.
 
 Each takes (spark, docs, tables_dir) with ``docs`` holding at least doc_id,
-text, lang and source.  Filters keep every other column as it is; empty input
-gives empty output.
+text, lang and source.  Filters keep every other column as it is, whatever its
+name; empty input gives empty output.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +20,39 @@ from snapgate.llm.queries import BYTE_RANKS
 from snapgate.sizing import bounded_broadcast
 
 
+NEEDED = ("doc_id", "text", "lang", "source")
+
+
+def with_any_columns(stage: Callable) -> Callable:
+    """The stage for tables with further columns, whose names could be those that operators add."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        plain = [name if name in NEEDED else f"further column {i}" for i, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*plain), tables_dir).toDF(*docs.columns)
+
+    return run
+
+
+@with_any_columns
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents in no language that the labelled ones have: null texts and texts without a letter."""
+    """Drops documents in no language that the labelled ones have: null texts and texts without a letter.
+
+    Without any labelled document no language is known, and texts with a letter stay."""
     model = language.train(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.language_of(F.col("text"), model, docs)
     return docs.withColumn("_found", found).filter(F.col("_found.lang") != language.UNDETERMINED).select(*docs.columns)
 
 
+@with_any_columns
 def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that fail a quality rule or come from a failing host."""
     return quality.judge(quality.measure(docs)).filter(f"{quality.MEASURES}.kept").select(*docs.columns)
 
 
+@with_any_columns
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates: the one with the
     smallest id, and of several rows with that id one with the smallest text hash."""
@@ -54,6 +77,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     )
 
 
+@with_any_columns
 def in_mixed_order(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Puts all documents in the order of the mixture, within and across files."""
     return mixing.mix(docs, slot="_slot").repartitionByRange("_slot").sortWithinPartitions("_slot").select(*docs.columns)

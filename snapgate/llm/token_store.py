@@ -28,7 +28,7 @@ WRITER = {
     "parquet.page.size": str(256 << 10),
     "parquet.page.row.count.limit": "2000",
 }
-KNOWN_WORDS = 500_000  # words whose ids a Python worker remembers
+KNOWN_WORDS = 250_000  # words after which a Python worker forgets those it has not met since as many words ago
 MARK = "\x01"  # stands between words that are encoded together
 
 
@@ -37,13 +37,14 @@ class WordTokenizer:
 
     Valid for tokenizers that drop white space and encode what stands between
     on its own: the ids of a text are then those of its words in order.  Each
-    distinct word is encoded once and remembered.
+    distinct word is encoded once and remembered for as long as it keeps coming up.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._mark = np.array(self._ids([MARK])[0], dtype="<u4")
         self._known: dict[str, bytes] = {}
+        self._earlier: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -68,8 +69,11 @@ class WordTokenizer:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        new = list(set().union(*split).difference(self._known))
+            self._earlier, self._known = self._known, {}
+        wanted = set().union(*split).difference(self._known)
+        met = wanted.intersection(self._earlier)
+        self._known.update((word, self._earlier[word]) for word in met)
+        new = list(wanted.difference(met))
         for start in range(0, len(new), 2000):
             self._learn(new[start : start + 2000])
         return [b"".join(map(self._known.__getitem__, words)) for words in split]

@@ -41,3 +41,20 @@ def test_one_near_copy_stays_when_ids_are_repeated_or_null(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [(r["doc_id"], (r["text"] or "")[:2]) for r in stages.keep_one_of_each(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(7, "a7"), (7, "b7"), (None, "aN"), (None, "bN"), (3, "c0"), (5, ""), (6, "")], key=str)
+
+
+def test_further_columns_keep_their_values_whatever_their_names(spark):
+    names = ["_found", "_quality", "_host", "_rate", "_bad", "_id", "_key", "_n", "_slot", "_rank", "_start", "_part", "slot", "component"]
+    words = " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(i, f"{words} end{i}", "en", "web") for i in range(3)], "doc_id long, text string, lang string, source string")
+    docs = docs.selectExpr(*[f"concat('{name}', doc_id) AS `{name}`" for name in names], "*")
+    for stage in (stages.keep_languages, stages.keep_quality, stages.keep_one_of_each, stages.in_mixed_order):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all(row[name] == f"{name}{row['doc_id']}" for row in rows for name in names)
+
+
+def test_documents_stay_when_none_has_a_language_label(spark):
+    docs = spark.createDataFrame([(1, "some text", None, "a"), (2, "12 !", None, "a"), (3, None, None, "a"), (4, "été", None, None)], "doc_id long, text string, lang string, source string")
+    assert sorted(r["doc_id"] for r in stages.keep_languages(spark, docs, "").collect()) == [1, 4]

@@ -104,6 +104,28 @@ def test_a_bad_host_loses_its_documents_and_a_small_one_does_not(spark):
     assert quality.judge(quality.measure(docs.limit(0))).count() == 0
 
 
+def test_host_rates_and_verdicts_equal_plain_arithmetic(spark):
+    clean, marked, short = " ".join(f"word{i}" for i in range(80)), " ".join(f"#word{i}" for i in range(80)), "few words"
+    hosts = {"a": (40, 5, 2), "b": (10, 25, 5), "c": (3, 0, 1), "d": (1, 2, 0), "e": (200, 10, 0), None: (2, 2, 2)}
+    rows = [(host, text) for host, n in hosts.items() for text, k in zip((clean, marked, short), n) for _ in range(k)]
+    judged = quality.judge(quality.measure(spark.createDataFrame(rows, "source string, text string")))
+    # A beta prior by the method of moments, from the spread of rates that chance does not explain.
+    counts = {host: (sum(n), n[1] + n[2]) for host, n in hosts.items()}
+    total = sum(n for n, _ in counts.values())
+    mean = sum(k for _, k in counts.values()) / total
+    between = sum(n * (k / n - mean) ** 2 for n, k in counts.values()) - (len(counts) - 1) * mean * (1 - mean)
+    spread = between / (total - sum(n * n for n, _ in counts.values()) / total - (len(counts) - 1))
+    weight = max(mean * (1 - mean) / spread - 1, 1)
+    for row in judged.select("source", "text", "_quality.kept", "_quality.host_rate").distinct().collect():
+        n, k = counts[row["source"]]
+        rate = (k + weight * mean) / (n + weight)
+        assert row["host_rate"] == pytest.approx(rate)
+        assert row["kept"] == (row["text"] != short and not (rate > 0.5 and k / n > 0.5))
+    # A failing host's clean documents go, and a marked document of a good host stays.
+    kept = {tuple(r) for r in judged.filter("_quality.kept").select("source", "text").collect()}
+    assert ("b", clean) not in kept and ("a", marked) in kept
+
+
 def test_clean_documents_of_small_hosts_stay_among_many_small_hosts(spark):
     good, bad = " ".join(f"word{i}" for i in range(80)), "too short"
     for failing in (0.2, 0.7):
