@@ -7,7 +7,9 @@ first.  If two sets of at least n shingles overlap enough to link, they share at
 least l shingles among the first n - ceil(0.75 n) + l of each.  With l = 1 that is
 the usual prefix filter.  Where a document's prefix holds frequent shingles,
 and so promises many candidates, its prefix is lengthened and a pair must share
-correspondingly more before it is verified.
+correspondingly more before it is verified.  How much exactly follows from both
+sizes: sets of n shingles each must share 6/7 n, and what lies beyond a prefix
+can hold only 3/4 n less what was asked of it.
 
 Large groups of near copies would still give a candidate for every pair.  They
 are joined first, by comparing each document with the most typical one of its
@@ -195,35 +197,42 @@ def _prefix_pairs(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = sets.join(bounded_broadcast(roots.toDF("set_key", "root")), "set_key", "left")
     postings = rooted.withColumn("root", F.coalesce("root", "set_key"))
     across = postings.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    # Numbers take half the room of hashes.  Beyond 2**32 they are shared, which
-    # adds candidates and loses none, because the join below uses them throughout.
+    # Numbers take half the room of hashes while they fit an integer.
     crossing = with_rank(across.filter("low < high").select("shingle"), ["shingle"], "number")
-    crossing = crossing.withColumn("number", F.expr("cast(number % 4294967296 - 2147483648 AS int)"))
+    crossing = crossing.withColumn("number", F.col("number").cast("int" if crossing.count() < 2**31 else "long"))
     shared = (
-        postings.join(crossing, "shingle")
+        postings.join(bounded_broadcast(crossing), "shingle")
         .groupBy("set_key", "root")
         .agg(F.array_sort(F.collect_set(F.struct("place", "number"))).alias("found"))
     )
     sizes = prefixes.groupBy("set_key").agg(F.first("n_shingles").alias("size"), F.first("matches").alias("matches"), F.first("base").alias("base"))
     side = (
         shared.join(sizes, "set_key")
-        .select("set_key", "root", "size", "matches", F.col("found.number").alias("found"), F.expr("filter(found, f -> f.place < base).number").alias("keys"))
+        .select("set_key", "root", "size", "matches", F.col("found.number").alias("found"), F.expr("filter(found, f -> f.place < base)").alias("keys"))
         .checkpoint()
-        .withColumn("key", F.explode("keys"))
-        .drop("keys")
     )
-    a, b = (side.select([F.col(c).alias(f"{name}_{c}") for c in side.columns]) for name in "ab")
-    common = F.array_intersect("a_found", "b_found")
-    return a.join(
+    keyed = side.select("set_key", "root", "size", F.inline("keys").alias("place", "key"))
+    overlap = F.expr("(3 * (a_size + b_size) + 6) div 7")  # what sets of these sizes must share
+    a, b = (keyed.select([F.col(c).alias(f"{name}_{c}") for c in keyed.columns]) for name in "ab")
+    meeting = a.join(
         b,
         (F.col("a_key") == F.col("b_key"))
         & (F.col("a_set_key") < F.col("b_set_key"))
         & (F.col("a_root") != F.col("b_root"))
         & (4 * F.least("a_size", "b_size") >= 3 * F.greatest("a_size", "b_size"))
-        # Counted once, at the first shingle that the two share.
-        & (F.get(common, F.lit(0)) == F.col("a_key"))
-        & (F.size(common) >= F.least("a_matches", "b_matches")),
-    ).select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b"))
+        # The first shingle that two similar sets share has all the others after it in both.
+        & (F.col("a_place") + overlap <= F.col("a_size"))
+        & (F.col("b_place") + overlap <= F.col("b_size")),
+    )
+    pairs = meeting.select(F.col("a_set_key").alias("a"), F.col("b_set_key").alias("b")).distinct()
+    # Of all that two sets share, only what lies beyond the prefix that ends first may be missing from both prefixes.
+    found = side.select("set_key", "size", F.expr("(3 * size + 3) div 4 - matches").alias("beyond"), "found")
+    return (
+        pairs.join(found.toDF("a", "a_size", "a_beyond", "a_found"), "a")
+        .join(found.toDF("b", "b_size", "b_beyond", "b_found"), "b")
+        .filter(F.size(F.array_intersect("a_found", "b_found")) >= overlap - F.greatest("a_beyond", "b_beyond"))
+        .select("a", "b")
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
