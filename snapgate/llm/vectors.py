@@ -6,7 +6,8 @@ radii halve: every vector lies within a level's radius of its centre, and each
 centre belongs to one centre of the level above.  Two trees are compared from
 the top: a pair of nodes whose centres are further apart than both covering
 radii plus ``reach`` holds no link and is dropped with all below it, the others
-are opened, and at the bottom the exact cosine decides.
+are opened, and at the bottom the exact cosine decides.  All open pairs of a level
+are compared in a few matrix products.
 
 The vectors are dealt into blocks of bounded size around sampled pivots, the top
 level of the tree.  Block pairs are pruned by the same bound, and each remaining
@@ -29,7 +30,7 @@ BLOCK = 8000  # vectors in a block, about
 PIVOTS = 1024  # most pivots, so that they fit every task
 RADII = (1.0, 0.5, 0.25, 0.125)  # of the levels below the pivots
 BATCH = 512  # rows of a distance matrix at a time
-SLACK = 1e-9  # rounding of distances; bounds are widened by it, links are decided by the cosine
+SLACK = 1e-7  # rounding of distances, which is greatest near 0; bounds are widened by it, links are decided by the cosine
 
 
 def unit_rows(vectors) -> np.ndarray:
@@ -64,55 +65,64 @@ def _cover(points: np.ndarray, radius: float) -> np.ndarray:
     return owner
 
 
+def cover_path(points: np.ndarray) -> np.ndarray:
+    """For each point the centre (index of a point) that covers it at each level."""
+    owner, path = np.zeros(len(points), dtype=int), []
+    for radius in RADII:
+        finer = np.arange(len(points))
+        order = np.argsort(owner, kind="stable")
+        for members in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
+            if len(members) > 1:
+                finer[members] = members[_cover(points[members], radius)]
+        owner = finer
+        path.append(owner)
+    return np.stack(path, axis=1)
+
+
 class CoverTree:
-    """Nested levels over unit vectors.  Level k has ``centres[k]`` (point
-    indices), their covering ``radii[k]`` and ``children[k]``: nodes of level
-    k + 1 or, below the last level, points."""
-
-    def __init__(self, points: np.ndarray):
-        self.points, self.centres, self.radii, self.children = points, [], [], []
-        owner, owners = np.zeros(len(points), dtype=int), []
-        for radius in RADII:
-            finer = np.arange(len(points))
-            order = np.argsort(owner, kind="stable")
-            for members in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
-                if len(members) > 1:
-                    finer[members] = members[_cover(points[members], radius)]
-            owner = finer
-            owners.append(owner)
-        for level, owner in enumerate(owners):
+    """Nested levels over unit vectors, the coarsest first.  Level k has
+    ``centres[k]`` (point indices), their covering ``radii[k]`` and ``node[k]``,
+    the place in ``centres[k]`` of each point's centre.
+
+    A level is left out if it has more than half as many nodes as the one below:
+    it would cost more than it can rule out.
+    """
+
+    def __init__(self, points: np.ndarray, path: np.ndarray):
+        self.points, self.centres, self.radii, self.node = points, [], [], []
+        below = len(points)
+        for owner in path.T[::-1]:
             centres, node = np.unique(owner, return_inverse=True)
-            radii = np.zeros(len(centres))
+            if 2 * len(centres) > below:
+                continue
+            below = len(centres)
+            radii = np.zeros(below)
             np.maximum.at(radii, node, _distance(np.einsum("ij,ij->i", points, points[owner])))
-            below = np.unique(owners[level + 1]) if level + 1 < len(owners) else np.arange(len(points))
-            order = np.argsort(node[below], kind="stable")
-            self.centres.append(centres)
-            self.radii.append(radii)
-            self.children.append(np.split(order, np.flatnonzero(np.diff(node[below][order])) + 1))
-
-
-def leaf_pairs(a: CoverTree, b: CoverTree, reach: float) -> np.ndarray:
-    """Pairs of lowest nodes that may hold a link, by dual traversal from the top."""
-
-    def open_pairs(level: int, i: np.ndarray, j: np.ndarray, cosine: np.ndarray) -> np.ndarray:
-        return _distance(cosine) <= a.radii[level][i] + b.radii[level][j] + reach + SLACK
-
-    found = []
-    for start in range(0, len(a.centres[0]), BATCH):
-        i = np.arange(start, min(start + BATCH, len(a.centres[0])))[:, None]
-        cosine = a.points[a.centres[0][i[:, 0]]] @ b.points[b.centres[0]].T
-        rows, columns = np.nonzero(open_pairs(0, i, np.arange(len(b.centres[0])), cosine))
-        found.append(np.column_stack((rows + start, columns)))
-    pairs = np.concatenate(found)
-    for level in range(1, len(RADII)):
-        opened = []
-        for i, j in pairs:
-            below_a, below_b = a.children[level - 1][i], b.children[level - 1][j]
-            cosine = a.points[a.centres[level][below_a]] @ b.points[b.centres[level][below_b]].T
-            rows, columns = np.nonzero(open_pairs(level, below_a[:, None], below_b, cosine))
-            opened.append(np.column_stack((below_a[rows], below_b[columns])))
-        pairs = np.concatenate(opened) if opened else pairs
-    return pairs
+            self.centres.insert(0, centres)
+            self.radii.insert(0, radii)
+            self.node.insert(0, node)
+
+
+def open_nodes(a: CoverTree, b: CoverTree, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(open, node of a's points, node of b's points): which pairs of nodes may
+    hold a link, after a dual traversal from the top.
+
+    Where one tree has fewer levels than the other, its lowest waits for the other's."""
+    top_a, top_b = np.zeros(len(a.points), dtype=int), np.zeros(len(b.points), dtype=int)
+    may_link = np.ones((1, 1), dtype=bool)
+    for level in range(max(len(a.centres), len(b.centres)) if a.centres and b.centres else 0):
+        i, j = min(level, len(a.centres) - 1), min(level, len(b.centres) - 1)
+        up_a, up_b = top_a[a.centres[i]], top_b[b.centres[j]]
+        rows = np.flatnonzero(may_link.any(axis=1)[up_a])
+        columns = np.flatnonzero(may_link.any(axis=0)[up_b])
+        opened = np.zeros((len(up_a), len(up_b)), dtype=bool)
+        for start in range(0, len(rows), BATCH):
+            own = rows[start : start + BATCH]
+            apart = _distance(a.points[a.centres[i][own]] @ b.points[b.centres[j][columns]].T)
+            near = apart <= a.radii[i][own][:, None] + b.radii[j][columns] + reach + SLACK
+            opened[np.ix_(own, columns)] = near & may_link[np.ix_(up_a[own], up_b[columns])]
+        may_link, top_a, top_b = opened, a.node[i], b.node[j]
+    return may_link, top_a, top_b
 
 
 def links_between(a: CoverTree, b: CoverTree, cosine: float, weight_a: np.ndarray, weight_b: np.ndarray):
@@ -120,18 +130,21 @@ def links_between(a: CoverTree, b: CoverTree, cosine: float, weight_a: np.ndarra
     tree, and pairs (point of a, point of b) that connect all that is linked.
     With ``a`` and ``b`` the same tree, a point does not link with itself."""
     count_a, count_b, joined = np.zeros(len(a.points), dtype=int), np.zeros(len(b.points), dtype=int), [np.zeros((0, 2), dtype=int)]
-    for i, j in leaf_pairs(a, b, float(np.sqrt(2 - 2 * cosine))):
-        own_a, own_b = a.children[-1][i], b.children[-1][j]
-        for start in range(0, len(own_a), BATCH):
-            rows = own_a[start : start + BATCH]
-            linked = a.points[rows] @ b.points[own_b].T >= cosine
-            if a is b:
-                linked &= rows[:, None] != own_b
-            if not linked.any():
-                continue
-            count_a[rows] += linked @ weight_b[own_b]
-            count_b[own_b] += weight_a[rows] @ linked
-            joined.append(_spanning_pairs(linked, rows, own_b))
+    may_link, node_a, node_b = open_nodes(a, b, float(np.sqrt(2 - 2 * cosine)))
+    order = np.argsort(node_a, kind="stable")
+    order = order[may_link.any(axis=1)[node_a[order]]]
+    for start in range(0, len(order), BATCH):
+        rows = order[start : start + BATCH]
+        columns = np.flatnonzero(may_link[np.unique(node_a[rows])].any(axis=0)[node_b])
+        linked = a.points[rows] @ b.points[columns].T >= cosine
+        if a is b:
+            linked &= rows[:, None] != columns
+        some, others = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        if len(some):
+            linked, rows, columns = linked[np.ix_(some, others)], rows[some], columns[others]
+            count_a[rows] += linked @ weight_b[columns]
+            count_b[columns] += weight_a[rows] @ linked
+            joined.append(_spanning_pairs(linked, rows, columns))
     return count_a, count_b, np.concatenate(joined)
 
 
@@ -196,8 +209,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
 
 
 def _deal_blocks(nodes: DataFrame, reach: float) -> DataFrame:
-    """``low, high, block, node, embedding, weight``: each vector once for every
-    pair of blocks (low, high) that includes its own and may hold a link.
+    """``low, high, block, node, embedding, weight, path``: each vector once for every
+    pair of blocks (low, high) that includes its own and may hold a link, with its
+    place in its block's cover tree.
 
     A block has about BLOCK vectors around one pivot.  Only the pivots and a row
     of figures for each of them pass through the driver.
@@ -205,7 +219,7 @@ def _deal_blocks(nodes: DataFrame, reach: float) -> DataFrame:
     wanted = min(PIVOTS, -(-nodes.count() // BLOCK))
     pivots = [r[0] for r in nodes.orderBy(F.xxhash64("embedding")).limit(wanted).select("embedding").collect()]
     if not pivots:
-        return nodes.selectExpr("0 AS low", "0 AS high", "0 AS block", "node", "embedding", "weight")
+        return nodes.selectExpr("0 AS low", "0 AS high", "0 AS block", "node", "embedding", "weight", "array(0) AS path")
     same = {len(p): np.array([i for i, q in enumerate(pivots) if len(q) == len(p)]) for p in pivots}
     known = {width: unit_rows([pivots[i] for i in own]) for width, own in same.items()}
 
@@ -235,13 +249,33 @@ def _deal_blocks(nodes: DataFrame, reach: float) -> DataFrame:
         plan.append((a["pivot"], int(first[i]), parts[i], partners))
     plan = nodes.sparkSession.createDataFrame(plan, "pivot int, first int, parts int, partners array<int>")
     block = (F.col("first") + F.pmod(F.xxhash64("node"), F.col("parts"))).cast("int")
+    blocks = dealt.join(F.broadcast(plan), F.col("at.pivot") == F.col("pivot")).select(
+        "node", "embedding", "weight", block.alias("block"), "pivot"
+    )
+    placed = settle(blocks.groupBy("block").applyInPandas(_grow_tree, f"{PLACED}, pivot int"), "trees")
     return (
-        dealt.join(F.broadcast(plan), F.col("at.pivot") == F.col("pivot"))
-        .select("node", "embedding", "weight", block.alias("block"), F.explode("partners").alias("partner"))
-        .select(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), "block", "node", "embedding", "weight")
+        placed.join(F.broadcast(plan.select("pivot", "partners")), "pivot")
+        .withColumn("partner", F.explode("partners"))
+        .select(F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"), *PLACED_COLUMNS)
     )
 
 
+PLACED = "block int, node long, embedding array<double>, weight long, path array<int>"
+PLACED_COLUMNS = [field.split()[0] for field in PLACED.split(", ")]
+
+
+def _grow_tree(block: pd.DataFrame) -> pd.DataFrame:
+    """Adds each vector's ``path`` through its block's cover tree: the nodes of its centres.
+
+    Each length of vectors has a tree of its own."""
+    path = pd.Series(index=block.index, dtype=object)
+    for _, own in block.groupby(block["embedding"].map(len)):
+        nodes = own["node"].to_numpy()
+        place = np.argsort(np.argsort(nodes))
+        path.loc[own.index] = pd.Series(list(place[cover_path(unit_rows(own["embedding"]))]), index=own.index, dtype=object)
+    return block.assign(path=path)[[*PLACED_COLUMNS, "pivot"]]
+
+
 def _compare_blocks(dealt: DataFrame, cosine: float) -> DataFrame:
     """``node, n_links, other``: partial link counts, and with ``other`` set
     links that connect the same nodes as all of them do."""
@@ -252,7 +286,9 @@ def _compare_blocks(dealt: DataFrame, cosine: float) -> DataFrame:
             sides = [own for _, own in rows.groupby("block")]
             if len(sides) < 2 and pair["low"].iloc[0] != pair["high"].iloc[0]:
                 continue
-            trees = [CoverTree(unit_rows(own["embedding"])) for own in sides]
+            # Paths number a block's vectors in the order of their nodes.
+            sides = [own.sort_values("node") for own in sides]
+            trees = [CoverTree(unit_rows(own["embedding"]), np.stack(own["path"])) for own in sides]
             node, weight = [own["node"].to_numpy() for own in sides], [own["weight"].to_numpy() for own in sides]
             count_a, count_b, joined = links_between(trees[0], trees[-1], cosine, weight[0], weight[-1])
             found.append(pd.DataFrame({"node": node[0], "n_links": count_a}))
