@@ -109,12 +109,29 @@ def encode_text(text: Column, ranks: Broadcast) -> Column:
     @F.pandas_udf("n_tokens long, ids binary")
     def encode(texts: pd.Series) -> pd.DataFrame:
         codec = _codec(ranks.value)
-        ids = [codec.encode(t or "") for t in texts]
-        return pd.DataFrame({"n_tokens": [len(i) for i in ids], "ids": [np.array(i, dtype="<u4").tobytes() for i in ids]})
+        # Packed text by text: a batch of Python integers would take ten times the room.
+        ids = [np.array(codec.encode(t or ""), dtype="<u4").tobytes() for t in texts]
+        return pd.DataFrame({"n_tokens": [len(i) // 4 for i in ids], "ids": ids})
 
     return encode(text)
 
 
+def round_trip(text: Column, ranks: Broadcast) -> Column:
+    """Like :func:`encode_text`, with ``decoded``, the bytes that the ids stand for.
+
+    Encoding and decoding share a Python worker, which takes half the memory of two."""
+
+    @F.pandas_udf("n_tokens long, ids binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        codec, rows = _codec(ranks.value), []
+        for t in texts:
+            ids = codec.encode(t or "")
+            rows.append((len(ids), np.array(ids, dtype="<u4").tobytes(), codec.decode(ids)))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids", "decoded"])
+
+    return both(text)
+
+
 def decode_ids(ids: Column, ranks: Broadcast) -> Column:
     """The bytes that ``ids`` (as ``encode_text`` gives them) stand for; null gives none."""
 

@@ -57,10 +57,12 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Byte-level BPE ids of every document and the bytes they decode to, as digests."""
     ranks = bpe.load_ranks(spark, _tokenizer_file(tokenizers, BYTE_RANKS))
-    docs = _table(spark, tables_dir, "documents").select("doc_id", bpe.encode_text(F.col("text"), ranks).alias("code"))
-    decoded = bpe.decode_ids(F.col("ids"), ranks)
-    return docs.select("doc_id", "code.n_tokens", "code.ids").select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", bpe.round_trip(F.col("text"), ranks).alias("code"))
+    return docs.select(
+        "doc_id",
+        "code.n_tokens",
+        F.sha2("code.ids", 256).alias("ids_sha256"),
+        F.sha2("code.decoded", 256).alias("decoded_sha256"),
     )
 
 
