@@ -22,10 +22,12 @@ from snapgate.operators import (
     freshness,
     history,
     learning,
+    loads,
     registry,
     snapshots,
     tracker,
 )
+from snapgate.plans import index as index_plan
 from snapgate.plans import preflight as preflight_plan
 from snapgate.plans import publish as publish_plan
 from snapgate.plans import publishing, targets
@@ -309,6 +311,14 @@ def failing_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.failing_datasets(c.t.run_log, c.active, c.registry_rows)
 
 
+def rows_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rows of each department table every check run was the first to see."""
+    c = Context(spark, tables_dir)
+    listed = catalog.listed_tables(c.t.table_listing).withColumnRenamed("table_schema", "account")
+    sources = c.active.select("account", "table_name").join(listed, ["account", "table_name"], "left_semi")
+    return loads.rows_by_run(sources, c.t.table_rows, c.t.run_log, c.registry_rows)
+
+
 def run_sessions(spark: SparkSession, tables_dir: str, gap_hours: float = history.DEFAULT_SESSION_GAP_HOURS) -> DataFrame:
     return history.run_sessions(Tables(spark, tables_dir).run_log, gap_hours)
 
@@ -655,6 +665,17 @@ def create_missing_targets(spark: SparkSession, tables_dir: str, work_dir: str |
     return targets.create_missing_targets(c.active, c.t.table_listing, c.t.column_listing, created)
 
 
+def index_published_tables(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, block_rows: int = index_plan.BLOCK_ROWS
+) -> DataFrame:
+    """Store the published tables in the order of their index fields below
+    ``folder`` (new, or a fresh one under the checkpoint root); their block index."""
+    c = Context(spark, tables_dir)
+    fields = index_plan.index_columns(c.active, c.t.table_listing, c.t.column_listing)
+    folder = folder or scratch_folder(spark, "indexed")
+    return index_plan.block_report(index_plan.write_indexed(spark, fields, c.t.table_rows, c.registry_rows, folder, block_rows))
+
+
 def publish_all_datasets(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, run_id: str = DEFAULT_RUN_ID, as_of=None, force=(), sensitive: tuple[str, ...] = ()
 ) -> DataFrame:
