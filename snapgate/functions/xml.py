@@ -1,7 +1,8 @@
-"""Revise-date handling inside portal metadata documents.
+"""Reading and stamping XML documents: revise dates and field lists.
 
-The revise date lives at ``<root>/dataIdInfo/idCitation/date/reviseDate``,
-taking the first matching child at each level.  A document is never rebuilt: the
+In portal metadata documents the revise date lives at
+``<root>/dataIdInfo/idCitation/date/reviseDate``, taking the first matching child
+at each level.  A document is never rebuilt: the
 parser only tells the byte positions of these elements, and the date is written
 between them, so everything else stays byte for byte.  These helpers run inside
 Arrow-batched pandas functions; Spark distributes the documents.
@@ -126,3 +127,43 @@ def stamp_series(docs: pd.Series, date_text: str) -> pd.Series:
 
 def revise_date_series(docs: pd.Series) -> pd.Series:
     return docs.map(lambda d: revise_date(d) if isinstance(d, str) else None)
+
+
+FIELD_TAG, FIELD_NAME_TAG = "GPFieldInfoEx", "Name"
+
+
+def field_names(text: str | None) -> list[str]:
+    """The names of the fields that a geodatabase item's definition describes: the
+    first name directly inside each field element.  None at all in a null or malformed
+    document; undeclared prefixes are no fault."""
+    names: list[str] = []
+    path: list[str] = []
+    named: list[bool] = []  # per open element, whether its name was found
+    reading = 0  # depth of the name element being read
+
+    def start(tag: str, _) -> None:
+        nonlocal reading
+        if tag == FIELD_NAME_TAG and path and path[-1] == FIELD_TAG and not named[-1]:
+            named[-1] = True
+            names.append("")
+            reading = len(path) + 1
+        path.append(tag)
+        named.append(False)
+
+    def end(_) -> None:
+        nonlocal reading
+        reading = 0 if len(path) == reading else reading
+        path.pop()
+        named.pop()
+
+    def characters(part: str) -> None:
+        if reading and len(path) == reading:
+            names[-1] += part
+
+    parser = expat.ParserCreate("utf-8")
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, characters
+    try:
+        parser.Parse((text or "").encode("utf-8", "replace"), True)
+    except expat.ExpatError:
+        return []
+    return names

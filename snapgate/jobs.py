@@ -23,6 +23,7 @@ from snapgate.operators import (
     history,
     learning,
     loads,
+    missed,
     registry,
     snapshots,
     tracker,
@@ -154,6 +155,12 @@ def registered_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.registered_identity(c.active, c.audit(), c.t.sde_registry, c.t.gdb_items)
 
 
+def registered_fields_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns that changed after their table was registered with the geodatabase."""
+    c = Context(spark, tables_dir)
+    return catalog.registered_fields_audit(c.audit(), c.t.gdb_items, c.t.column_listing)
+
+
 def type_policy(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = Context(spark, tables_dir)
     version = catalog.geodatabase_version(c.t.sde_version)
@@ -311,6 +318,12 @@ def failing_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.failing_datasets(c.t.run_log, c.active, c.registry_rows)
 
 
+def missed_runs(spark: SparkSession, tables_dir: str, from_ts=None, to_ts=None) -> DataFrame:
+    """Scheduled runs that never happened, one row per unbroken series."""
+    c = Context(spark, tables_dir)
+    return missed.missed_runs(c.active, c.t.run_log, c.registry_rows, from_ts, to_ts)
+
+
 def rows_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many rows of each department table every check run was the first to see."""
     c = Context(spark, tables_dir)

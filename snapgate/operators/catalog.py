@@ -7,10 +7,13 @@ tables.  Every check is an equi-join on exact names: a table exists when
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapgate.functions import xml
 from snapgate.functions.rows import GEOMETRY_COLUMN, IGNORED_COLUMNS
+from snapgate.functions.text import strip_ws
 from snapgate.functions.versions import INT8_LAST_UNSUPPORTED, first_word, version_leq
 
 # Database name that prefixes geodatabase item names and catalog paths.
@@ -146,6 +149,11 @@ def registration_audit(active: DataFrame, sde_registry: DataFrame, gdb_items: Da
 NAME_PATTERN = r"(?s)<Name>(.*?)</Name>"
 
 
+def used_items(gdb_items: DataFrame) -> DataFrame:
+    """(item_name, definition): of items with one name, ignoring case, the first is used."""
+    return gdb_items.groupBy(F.lower("name").alias("item_name")).agg(F.min_by("definition", "objectid").alias("definition"))
+
+
 def registered_identity(
     active: DataFrame, audit: DataFrame, sde_registry: DataFrame, gdb_items: DataFrame, db: str = DEFAULT_DATABASE
 ) -> DataFrame:
@@ -154,9 +162,6 @@ def registered_identity(
     reg = sde_registry.groupBy(F.col("schema").alias("account"), F.lower("table_name").alias("table_lc")).agg(
         F.min_by("rowid_column", "registration_id").alias("rowid_column")
     )
-    items = gdb_items.groupBy(F.lower("name").alias("item_name")).agg(
-        F.min_by("definition", "objectid").alias("definition")
-    )
     registered = audit.filter(F.col("state") == "registered").select("account", "table_name")
     keyed = registered.withColumns(
         {
@@ -164,7 +169,7 @@ def registered_identity(
             "item_name": F.concat(F.lit(db + "."), F.col("account"), F.lit("."), F.lower("table_name")),
         }
     )
-    joined = keyed.join(reg, ["account", "table_lc"], "left").join(items, ["item_name"], "left")
+    joined = keyed.join(reg, ["account", "table_lc"], "left").join(used_items(gdb_items), ["item_name"], "left")
     name = F.when(F.col("definition").rlike(NAME_PATTERN), F.regexp_extract("definition", NAME_PATTERN, 1))
     return joined.withColumn("registered_name", name).select(
         "account",
@@ -178,6 +183,40 @@ def registered_identity(
     )
 
 
+def registered_fields_audit(audit: DataFrame, gdb_items: DataFrame, column_listing: DataFrame, db: str = DEFAULT_DATABASE) -> DataFrame:
+    """Columns of registered source tables that the geodatabase does not describe
+    (NOT_REGISTERED), and described ones that the table no longer has (COLUMN_GONE).
+
+    Tables without listed columns and definitions without fields are left out:
+    nothing can be said about them."""
+    field_names = xml.field_names
+
+    @F.pandas_udf("array<string>")
+    def fields_of(definitions: pd.Series) -> pd.Series:
+        return definitions.map(field_names)
+
+    keys = ["account", "table_name"]
+    item_name = F.concat(F.lit(db + "."), F.col("account"), F.lit("."), F.lower("table_name"))
+    registered = audit.filter(F.col("state") == "registered").select(*keys, item_name.alias("item_name"))
+    described = registered.join(used_items(gdb_items), "item_name").select(*keys, F.explode(fields_of("definition")).alias("name"), F.lit(True).alias("described"))
+    listed = registered.join(column_listing.withColumnRenamed("table_schema", "account"), keys).select(
+        *keys, F.col("column_name").alias("name"), F.lit(False).alias("described")
+    )
+    names = (
+        described.unionByName(listed)
+        .withColumn("column_name", F.lower(strip_ws(F.col("name"))))
+        .filter("column_name <> ''")
+        .groupBy(*keys, "column_name")
+        .agg(F.bool_or("described").alias("described"), F.bool_or(~F.col("described")).alias("listed"))
+    )
+    known = names.groupBy(*keys).agg(F.bool_or("described").alias("any_described"), F.bool_or("listed").alias("any_listed"))
+    return (
+        names.filter("described <> listed")
+        .join(known.filter("any_described AND any_listed"), keys, "left_semi")
+        .select(*keys, "column_name", F.when(F.col("listed"), "NOT_REGISTERED").otherwise("COLUMN_GONE").alias("problem"))
+    )
+
+
 def geodatabase_version(sde_version: DataFrame) -> str | None:
     """The dotted version: first word of the single sde_version row's description."""
     row = sde_version.select(first_word(F.col("description")).alias("v")).agg(F.max("v").alias("v")).first()

@@ -31,6 +31,7 @@ CARRIED_FIELDS = (
     "index_fields",
     "is_view",
     "view_name",
+    "schedule_interval",
 )
 
 
