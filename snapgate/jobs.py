@@ -28,6 +28,7 @@ from snapgate.operators import (
     snapshots,
     tracker,
 )
+from snapgate.plans import changes
 from snapgate.plans import index as index_plan
 from snapgate.plans import preflight as preflight_plan
 from snapgate.plans import publish as publish_plan
@@ -658,6 +659,19 @@ def publish_snapshots(
     return publish_plan.publish_snapshots(report, c.active, c.t.table_listing, c.t.table_rows, store, run_id, c.registry_rows, force)
 
 
+def publish_changes(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, run_id: str = DEFAULT_RUN_ID, force=()
+) -> DataFrame:
+    """Bring the published tables up to date by writing only the rows that changed,
+    below ``<work_dir>/changed``.  ``ChangedTables`` there gives the tables' rows and the
+    change table for downstream readers."""
+    c = Context(spark, tables_dir)
+    report = _write_table(spark, _preflight(c), None, "preflight")
+    datasets = changes.one_per_published_table(publish_plan.datasets_to_publish(report, c.active, c.t.table_listing, force)).checkpoint()
+    tables = changes.ChangedTables(spark, f"{work_dir or scratch_folder(spark, 'changes')}/changed", c.t.table_rows)
+    return tables.update(datasets, c.t.table_rows, run_id, c.registry_rows)
+
+
 def rollback_publish(
     spark: SparkSession, tables_dir: str, work_dir: str | None = None, run_id: str = DEFAULT_RUN_ID, force=()
 ) -> DataFrame:

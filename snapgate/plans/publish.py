@@ -196,22 +196,13 @@ def undo_publishing(store: PublishedStore, receipts: DataFrame, run_id: str) ->
     )
 
 
-def publish_snapshots(
-    report: DataFrame,
-    active: DataFrame,
-    table_listing: DataFrame,
-    source_rows: DataFrame,
-    store: PublishedStore,
-    run_id: str,
-    registry_rows: int,
-    force: list[tuple[str, str]] | tuple = (),
-) -> DataFrame:
-    """Publish every dataset whose report has no error (or that is forced) and
-    whose source and published table both exist.  One receipt per published dataset."""
+def datasets_to_publish(report: DataFrame, active: DataFrame, table_listing: DataFrame, force: list[tuple[str, str]] | tuple = ()) -> DataFrame:
+    """(account, table_name, viewer_schema, source_rows) of every dataset whose report has
+    no error (or that is forced) and whose source and published table both exist."""
     keys = ["account", "table_name"]
-    forced = store.spark.createDataFrame(list(force), "account string, table_name string").withColumn("forced", F.lit(True))
+    forced = report.sparkSession.createDataFrame(list(force), "account string, table_name string").withColumn("forced", F.lit(True))
     listed = listed_tables(table_listing)
-    eligible = (
+    return (
         report.select(*keys, "error", "source_rows")
         .join(active.select(*keys, "viewer_schema"), keys)
         .join(forced, keys, "left")
@@ -220,6 +211,20 @@ def publish_snapshots(
         .join(listed.withColumnRenamed("table_schema", "viewer_schema"), ["viewer_schema", "table_name"], "left_semi")
         .select(*keys, "viewer_schema", F.coalesce("source_rows", F.lit(0)).cast("long").alias("source_rows"))
     )
+
+
+def publish_snapshots(
+    report: DataFrame,
+    active: DataFrame,
+    table_listing: DataFrame,
+    source_rows: DataFrame,
+    store: PublishedStore,
+    run_id: str,
+    registry_rows: int,
+    force: list[tuple[str, str]] | tuple = (),
+) -> DataFrame:
+    """Publish every dataset of ``datasets_to_publish``.  One receipt per published dataset."""
+    eligible = datasets_to_publish(report, active, table_listing, force)
     lookup = broadcast_within(
         eligible.select(F.col("account").alias("table_schema"), "table_name", "viewer_schema"), registry_rows
     )
