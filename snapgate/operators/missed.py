@@ -54,7 +54,8 @@ def missed_runs(active: DataFrame, run_log: DataFrame, registry_rows: int, from_
         return spark.createDataFrame([], "account string, table_name string, gap_start timestamp, gap_end timestamp, missed long")
 
     datasets = active.select(*DATASET, F.col("schedule_interval").alias("schedule"))
-    schedules = datasets.select("schedule").distinct().withColumn("times", parse_schedule(F.col("schedule"))).filter("times IS NOT NULL")
+    # Pinned, so that every condition on the times does not parse the text again.
+    schedules = datasets.select("schedule").distinct().withColumn("times", parse_schedule(F.col("schedule"))).checkpoint().filter("times IS NOT NULL")
     # A few rows per schedule and day; every use below reads them again.
     days = scheduled_days(schedules, start, end).join(schedules, "schedule").checkpoint()
     bounds = days.groupBy("schedule").agg(
