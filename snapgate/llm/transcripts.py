@@ -77,9 +77,31 @@ class TranscriptModel:
     def parse(self, text: str | None) -> list[Turn]:
         """The transcript's turns as (role, text without marker).  Text before any
         turn opens belongs to the first role found; a blank transcript has no turn."""
+        return self.parse_part(text)[1]
+
+    def parse_part(self, text: str | None, before: str | None = None, after: str | None = None) -> tuple[bool, list[Turn]]:
+        """Like ``parse`` for a part of a long transcript, read together with some text
+        ``before`` and ``after`` it.  Also tells whether the part's first turn goes on
+        from the part before."""
         if text is None or not text.strip() or not self.states:
-            return []
-        lines = text.split("\n")
+            return False, []
+        earlier, own, later = ([] if t is None else t.split("\n") for t in (before, text, after))
+        first, lines = len(earlier), earlier + own + later
+        states = [self.states[s] for s in self._best_path(lines)]
+        goes_on = first > 0 and states[first] == states[first - 1].removesuffix("+")
+        turns: list[tuple[str, list[str]]] = []
+        for line, state in zip(own, states[first:]):
+            role = state.removesuffix("+")
+            if not turns and goes_on:
+                turns.append((role, [line]))
+            elif state.endswith("+") or not turns or turns[-1][0] != role:
+                marker, end = marker_of(line)
+                turns.append((role, [line[end:] if marker in self.marker and marker != RARE_MARKER else line]))
+            else:
+                turns[-1][1].append(line)
+        return goes_on, [(role, "\n".join(part).strip()) for role, part in turns]
+
+    def _best_path(self, lines: list[str]) -> list[int]:
         unseen = np.zeros(len(self.states))
         seen = [
             self.marker.get(marker, self.marker[RARE_MARKER]) + self.shape.get(shape, unseen)
@@ -93,15 +115,7 @@ class TranscriptModel:
         path = [int(score.argmax())]
         for step in reversed(came):
             path.append(int(step[path[-1]]))
-        turns: list[tuple[str, list[str]]] = []
-        for line, state in zip(lines, (self.states[s] for s in reversed(path))):
-            role = state.removesuffix("+")
-            if state.endswith("+") or not turns or turns[-1][0] != role:
-                marker, end = marker_of(line)
-                turns.append((role, [line[end:] if marker in self.marker and marker != RARE_MARKER else line]))
-            else:
-                turns[-1][1].append(line)
-        return [(role, "\n".join(own).strip()) for role, own in turns]
+        return path[::-1]
 
 
 def train(labelled: DataFrame, transcripts: int = 2000) -> TranscriptModel:
@@ -150,20 +164,27 @@ def build_model(counts: pd.DataFrame) -> TranscriptModel:
     )
 
 
-def render(turns: list[Turn]) -> str:
-    """The canonical form: each turn under a line that names its role."""
-    return "".join(f"<|{role}|>\n{text}\n" for role, text in turns)
+def render(turns: list[Turn], goes_on: bool = False) -> str:
+    """The canonical form: each turn under a line that names its role, but for a
+    first turn that ``goes_on`` from the part before."""
+    return "".join(f"{text}\n" if goes_on and i == 0 else f"<|{role}|>\n{text}\n" for i, (role, text) in enumerate(turns))
 
 
-def parse_transcript(text: Column, model: TranscriptModel, df: DataFrame) -> Column:
+def parse_transcript(text: Column, model: TranscriptModel, df: DataFrame, before: Column | None = None, after: Column | None = None) -> Column:
     """A struct (roles, chat) for each transcript of ``df``: the role of each turn
     in order, and the canonical rendering.  A null or blank transcript has no
-    turns and an empty rendering."""
+    turns and an empty rendering.
+
+    A transcript too long for one row may come in parts, each with the text around
+    it in ``before`` and ``after`` (null: none).  The parts' roles and renderings,
+    put together in order, are those of the transcript: a turn counts where it starts."""
     shared = df.sparkSession.sparkContext.broadcast(model)
+    none = F.lit(None).cast("string")
 
     @F.pandas_udf("roles array<string>, chat string")
-    def parse(texts: pd.Series) -> pd.DataFrame:
-        parsed = [shared.value.parse(t) for t in texts]
-        return pd.DataFrame({"roles": [[role for role, _ in turns] for turns in parsed], "chat": [render(t) for t in parsed]})
+    def parse(texts: pd.Series, befores: pd.Series, afters: pd.Series) -> pd.DataFrame:
+        parsed = [shared.value.parse_part(*part) for part in zip(texts, befores, afters)]
+        roles = [[role for role, _ in turns[goes_on:]] for goes_on, turns in parsed]
+        return pd.DataFrame({"roles": roles, "chat": [render(turns, goes_on) for goes_on, turns in parsed]})
 
-    return parse(text)
+    return parse(text, none if before is None else before, none if after is None else after)
