@@ -128,7 +128,9 @@ def preflight_checks(
         (F.col("target_rows") > 0) & (F.col("source_rows") != F.col("target_rows")),
         drift_result(F.col("source_rows"), lower, upper),
     )
-    checked = base.withColumns({"hard_error": hard, "drift": drift})
+    # Pinned: every task that compares rows would otherwise report the metrics of
+    # all the joins above to Spark's driver, some megabytes for each task.
+    checked = base.withColumns({"hard_error": hard, "drift": drift}).checkpoint()
 
     # Rows are compared only where nothing else has decided the verdict.
     to_compare = checked.filter(

@@ -1,9 +1,11 @@
 """Staging and publishing.
 
 Staging pins every table a run reads (each active dataset's source and, if
-different, its comparison target) into one Parquet folder for the run,
-partitioned by table, so the checks and the copy read the same rows even if
-sources change meanwhile.  Rerunning the same run id pins them anew.
+different, its comparison target) into one Parquet folder for the run, so the
+checks and the copy read the same rows even if sources change meanwhile.
+Rerunning the same run id pins them anew.  Tables share files here and in the
+published copy: their number, and with it that of the tasks reading them, follows
+the rows and not the tables.
 
 Publishing copies each dataset that passed (or is forced) to its viewer schema
 as a whole replacement.  All published tables of a run are written in one job
@@ -24,6 +26,7 @@ one after another back to the base rows.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +58,7 @@ def stage_snapshots(
     keys = tables_to_stage(active, table_listing)
     path = f"{root}/stage/run={run_id}-{uuid.uuid4().hex[:12]}"
     rows = table_rows.join(broadcast_within(keys, 2 * registry_rows), TABLE_KEY, "left_semi")
-    rows.write.partitionBy(*TABLE_KEY).parquet(path)
+    rows.write.parquet(path)
     staged_schema = rows.schema
     VersionedTable(spark, f"{root}/stage_index").write(
         spark.createDataFrame([(run_id, path)], "run_id string, path string"), {"run_id": run_id, "path": path}
@@ -79,7 +82,7 @@ class PublishedStore:
         self.manifest = VersionedTable(spark, f"{self.root}/manifest")
 
     def data_path(self, attempt: str) -> str:
-        return f"{self.root}/data/run={attempt}"
+        return f"{self.root}/rows/run={attempt}"
 
     def entries(self) -> DataFrame | None:
         """(table_schema, table_name, run_id, path, rows, replaced) of every table this
@@ -98,9 +101,12 @@ class PublishedStore:
         if not paths and base is not None:
             return base
         schema = self.base_rows.select(*cols).schema.add("run", "string") if self.base_rows is not None else None
-        reader = self.spark.read.option("basePath", f"{self.root}/data")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        # Runs of earlier versions lie in a folder of their own, with one folder for each table.
+        folders = sorted({path.rsplit("/", 1)[0] for path in paths})
+        runs = [reader.option("basePath", f).parquet(*[p for p in paths if p.rsplit("/", 1)[0] == f]) for f in folders]
         written = (
-            (reader.schema(schema) if schema is not None else reader).parquet(*paths)
+            reduce(DataFrame.unionByName, runs)
             .join(bounded_broadcast(entries.select(*TABLE_KEY, F.col("run_id").alias("run"))), [*TABLE_KEY, "run"], "left_semi")
             .select(*cols)
         )
@@ -116,9 +122,10 @@ class PublishedStore:
         attempt = f"{run_id}-{uuid.uuid4().hex[:12]}"
         path = self.data_path(attempt)
         out = rows.select(*TABLE_KEY, *DATA_COLUMN_NAMES)
-        # Rows are dealt by table and value, so a small table gets few files and a large one several.
-        dealt = out.repartitionByRange(*TABLE_KEY, F.xxhash64(*DATA_COLUMN_NAMES))
-        dealt.write.partitionBy(*TABLE_KEY).parquet(path)
+        # Rows are dealt by table and value, so small tables share a file and a large one gets several;
+        # in order of their tables, a reader of one table skips the other row groups.
+        dealt = out.repartitionByRange(*TABLE_KEY, F.xxhash64(*DATA_COLUMN_NAMES)).sortWithinPartitions(*TABLE_KEY)
+        dealt.write.parquet(path)
         written = self.spark.read.schema(out.schema).parquet(path).groupBy(*TABLE_KEY).agg(F.count(F.lit(1)).alias("written"))
         check = expected.join(written, TABLE_KEY, "left").withColumn("written", F.coalesce("written", F.lit(0)).cast("long"))
         version = self.manifest.current_version()
@@ -137,8 +144,8 @@ class PublishedStore:
             )
         )
         manifest = old.join(new_entries.select(*TABLE_KEY), TABLE_KEY, "left_anti").unionByName(new_entries)
-        self.manifest.write(manifest, {"run_id": run_id})
-        return new_entries.select(*TABLE_KEY, F.col("rows").alias("rows_written"))
+        switched = self.manifest.read(self.manifest.write(manifest, {"run_id": run_id}))
+        return switched.filter(F.col("run_id") == attempt).select(*TABLE_KEY, F.col("rows").alias("rows_written"))
 
     def undo(self, run_id: str) -> DataFrame:
         """Give every table that the run published the rows it held before.
@@ -224,7 +231,8 @@ def publish_snapshots(
     force: list[tuple[str, str]] | tuple = (),
 ) -> DataFrame:
     """Publish every dataset of ``datasets_to_publish``.  One receipt per published dataset."""
-    eligible = datasets_to_publish(report, active, table_listing, force)
+    # Pinned, so that tasks over the rows do not carry the metrics of all checks behind the report.
+    eligible = datasets_to_publish(report, active, table_listing, force).checkpoint()
     lookup = broadcast_within(
         eligible.select(F.col("account").alias("table_schema"), "table_name", "viewer_schema"), registry_rows
     )

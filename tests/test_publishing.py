@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from snapgate import jobs
 from snapgate.functions import xml
-from snapgate.plans.publish import PublishedStore
+from snapgate.plans.publish import ENTRY, PublishedStore
 from snapgate.session import scratch_folder
 from snapgate.sources.versioned import VersionedTable
+from tests.small_database import columns_of, config, rows_of, write_tables
 
 KEY = ["table_schema", "table_name"]
 
@@ -44,6 +45,43 @@ def test_a_table_whose_copy_is_short_keeps_its_rows(spark, sf0001):
     assert _counts(store) == before
 
 
+def test_many_small_tables_share_files_and_reports(spark, tmp_path):
+    tables = [f"t{i}" for i in range(40)]
+    schemas = ("parks", "viewer_parks")
+    listing = [{"table_schema": s, "table_name": t, "tableowner": s, "table_type": "BASE TABLE"} for t in tables for s in schemas]
+    folder = write_tables(
+        tmp_path,
+        dataset_configs=[config(t) for t in tables],
+        table_listing=listing,
+        column_listing=[c for t in tables for s in schemas for c in columns_of(s, t)],
+        table_rows=[r for t in tables for s in schemas for r in rows_of(s, t, 2)],
+        sde_version=[{"description": "10.9.1 Geodatabase"}],
+    )
+    root = scratch_folder(spark, "small-tables")
+    found = jobs.publish_all_datasets(spark, folder, work_dir=root)
+    assert found.filter("published AND NOT changed AND source_rows = 2").count() == len(tables)
+    for part in ("stage", "published/rows"):
+        assert len(spark.read.parquet(f"{root}/{part}").inputFiles()) <= 8
+    # The tasks that compare rows report the metrics of few joins, not of every check.
+    report = jobs._preflight(jobs.Context(spark, folder))
+    assert report._jdf.queryExecution().executedPlan().toString().count("Join") <= 10
+
+
+def test_tables_published_one_folder_each_are_still_read(spark, sf0001):
+    base = jobs.Context(spark, sf0001).t.table_rows
+    root = scratch_folder(spark, "folders")
+    store = PublishedStore(spark, root, base_rows=base)
+    first, second = (tuple(r) for r in base.groupBy(*KEY).count().orderBy(*KEY).limit(2).collect())
+    earlier = f"{root}/data/run=a-000000000000"
+    base.filter((F.col(KEY[0]) == first[0]) & (F.col(KEY[1]) == first[1])).limit(1).write.partitionBy(*KEY).parquet(earlier)
+    store.manifest.write(spark.createDataFrame([(*first[:2], "a-000000000000", earlier, 1, None)], ENTRY))
+    before = _counts(store)
+    assert before[first[:2]] == 1
+    rows = base.filter((F.col(KEY[0]) == second[0]) & (F.col(KEY[1]) == second[1]))
+    store.publish(rows, spark.createDataFrame([second], [*KEY, "rows"]), "b")
+    assert _counts(store) == before
+
+
 def test_control_tables_are_written(spark, sf0001):
     root = scratch_folder(spark, "control-test")
     jobs.load_registry(spark, sf0001, f"{root}/quarantine")
