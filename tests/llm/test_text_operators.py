@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -75,6 +76,25 @@ def test_token_files_hold_the_library_ids_in_order(spark, tmp_path):
     assert all(r["crc"] == zlib.crc32(np.array(r["tokens"], "<u4").tobytes()) for r in rows)
 
 
+def test_texts_of_western_letters_have_the_library_ids():
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        codec = token_store.WordTokenizer(file.read())
+    library = Tokenizer.from_file(path)
+    rng = np.random.default_rng(3)
+    # Random strings, dense in endings that are cut off words, and every western letter.
+    texts = ["".join(rng.choice(list("'''strvemld lé 1!\nÉSTß~×÷ª"), n)) for n in rng.integers(0, 14, 5000)]
+    texts += [f"{chr(c)}a {chr(c)}" for c in range(0x20, 0x180)] + ["don't <|endoftext|>x", "", "'", "H̱ é"]
+    assert [ids.tolist() for ids in codec.encode(texts)] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_worker_holds_few_texts_at_once():
+    texts = pa.array(["x" * 1_000_000, None] * 20)
+    portions = list(token_store._portions(texts))
+    assert [text for portion in portions for text in portion] == [text or "" for text in texts.to_pylist()]
+    assert max(sum(map(len, portion)) for portion in portions) <= token_store.PORTION
+
+
 def _measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
