@@ -15,10 +15,13 @@ Decoding concatenates the tokens' bytes up the same kind of tree.
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -29,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MATCH_END = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})|(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})")
 LEAF = 4096  # characters encoded without halving
 SEAM = 64  # characters on each side of a seam in the first window
+PORTION = 1 << 22  # bytes of results that a Python worker holds at once
+CODE = pa.struct([("n_tokens", pa.int64()), ("ids", pa.binary())])
 
 
 class ByteBpe:
@@ -102,16 +107,34 @@ def load_ranks(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _in_portions(values: Iterator[pa.Array], code: Callable[[Any], dict], kind: pa.DataType) -> Iterator[pa.Array]:
+    """``code`` of each value in order, in arrays of about ``PORTION`` bytes.
+
+    So a Python worker never holds the results of a whole Arrow batch."""
+    for batch in values:
+        rows, size = [], 0
+        for value in batch:
+            rows.append(code(value.as_py()))
+            size += sum(len(part) for part in rows[-1].values() if isinstance(part, bytes))
+            if size >= PORTION:
+                yield pa.array(rows, kind)
+                rows, size = [], 0
+        yield pa.array(rows, kind)
+
+
 def encode_text(text: Column, ranks: Broadcast) -> Column:
     """A struct (n_tokens, ids) per text; ``ids`` holds the token ids as
     little-endian unsigned 32-bit integers.  A null text encodes like an empty one."""
 
-    @F.pandas_udf("n_tokens long, ids binary")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("n_tokens long, ids binary")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(ranks.value)
-        # Packed text by text: a batch of Python integers would take ten times the room.
-        ids = [np.array(codec.encode(t or ""), dtype="<u4").tobytes() for t in texts]
-        return pd.DataFrame({"n_tokens": [len(i) // 4 for i in ids], "ids": ids})
+
+        def code(text: str | None) -> dict:
+            ids = codec.encode(text or "")
+            return {"n_tokens": len(ids), "ids": np.array(ids, dtype="<u4").tobytes()}
+
+        return _in_portions(texts, code, CODE)
 
     return encode(text)
 
@@ -121,13 +144,15 @@ def round_trip(text: Column, ranks: Broadcast) -> Column:
 
     Encoding and decoding share a Python worker, which takes half the memory of two."""
 
-    @F.pandas_udf("n_tokens long, ids binary, decoded binary")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        codec, rows = _codec(ranks.value), []
-        for t in texts:
-            ids = codec.encode(t or "")
-            rows.append((len(ids), np.array(ids, dtype="<u4").tobytes(), codec.decode(ids)))
-        return pd.DataFrame(rows, columns=["n_tokens", "ids", "decoded"])
+    @F.arrow_udf("n_tokens long, ids binary, decoded binary")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(ranks.value)
+
+        def code(text: str | None) -> dict:
+            ids = codec.encode(text or "")
+            return {"n_tokens": len(ids), "ids": np.array(ids, dtype="<u4").tobytes(), "decoded": codec.decode(ids)}
+
+        return _in_portions(texts, code, pa.struct([*CODE, ("decoded", pa.binary())]))
 
     return both(text)
 

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ UNDETERMINED = "und"
 ORDER = 3
 SLICE = 1 << 20  # bytes scored at once, so that a very long text needs no more memory
 EVIDENCE = 64  # bytes whose evidence the score reflects
+FOUND = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
 
 @dataclass(frozen=True)
@@ -147,9 +149,9 @@ def language_of(text: Column, model: LanguageModel, df: DataFrame) -> Column:
     A text that is null or has no letter is ``und`` with score 0."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        found = [shared.value.predict(t) for t in texts]
-        return pd.DataFrame(found, columns=["lang", "score"])
+    @F.arrow_udf("lang string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [dict(zip(FOUND.names, shared.value.predict(t.as_py()))) for t in texts]
+        return pa.array(found, FOUND)
 
     return predict(text)

@@ -21,9 +21,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ FREQUENT = 16  # documents that make a shingle frequent
 MOST_FREQUENT = 200_000  # shingles whose frequency orders prefixes; it changes costs, never results
 MATCHES = 3  # shared shingles asked of documents with rare prefixes
 CHUNK = 1 << 18  # bytes of text hashed at once
+PORTION = 256  # documents whose shingles a Python worker holds at once
 HUB_KEYS = 3  # frequent shingles by which a document looks for its group's typical member
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -100,6 +102,12 @@ def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
             yield found[np.append(True, found[1:] != found[:-1])] if end > start else found
 
 
+def _sets_in_portions(batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The shingle sets of all texts in order, those of a few documents at a time."""
+    for texts in batches:
+        yield from batched(shingle_sets(text.as_py() for text in texts), PORTION)
+
+
 def _in_chunks(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     chunk, size = [], 0
     for text in texts:
@@ -117,24 +125,36 @@ def _needed(size: int) -> int:
     return -(-3 * size // 4)
 
 
-def _count_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles found more than once in a batch; one in many documents is so in some batch."""
     for batch in batches:
-        hashes = np.sort(np.concatenate([hashes for hashes, _ in _in_chunks(batch["text"])]))
-        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(hashes) else np.zeros(0, dtype=int)
-        n = np.diff(np.append(first, len(hashes)))
-        yield pd.DataFrame({"shingle": hashes[first[n > 1]], "n": n[n > 1]})
+        texts = (text.as_py() for text in batch["text"])
+        hashes = np.concatenate([np.zeros(0, dtype=np.int64), *(hashes for hashes, _ in _in_chunks(texts))])
+        hashes.sort()
+        again, n = np.unique(hashes[1:][hashes[1:] == hashes[:-1]], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(again), pa.array(n + 1)], ["shingle", "n"])
 
 
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles over all documents, sorted, and their counts."""
-    counts = docs.select("text").mapInPandas(_count_shingles, "shingle long, n long")
+    counts = docs.select("text").mapInArrow(_count_shingles, "shingle long, n long")
     total = counts.groupBy("shingle").agg(F.sum("n").alias("n")).filter(F.col("n") >= FREQUENT)
     top = total.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas().sort_values("shingle")
     return top["shingle"].to_numpy(dtype=np.int64), top["n"].to_numpy(dtype=np.int64)
 
 
 PREFIX = "n_shingles long, set_key long, matches int, base int, prefix array<long>, typical double, hubs array<long>"
+PREFIX_KIND = pa.struct(
+    [
+        ("n_shingles", pa.int64()),
+        ("set_key", pa.int64()),
+        ("matches", pa.int32()),
+        ("base", pa.int32()),
+        ("prefix", pa.list_(pa.int64())),
+        ("typical", pa.float64()),
+        ("hubs", pa.list_(pa.int64())),
+    ]
+)
 
 
 def prefix_of(found: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> tuple:
@@ -166,9 +186,10 @@ def _overlap_links(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame) -> Da
     texts = prefixes.join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.min("text_key").alias("text_key"))
     wanted = bounded_broadcast(texts.select(F.col("text_key").alias("_wanted")).checkpoint())
 
-    @F.pandas_udf("array<long>")
-    def all_shingles(column: pd.Series) -> pd.Series:
-        return pd.Series(list(shingle_sets(column)), dtype=object)
+    @F.arrow_udf("array<long>")
+    def all_shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for found in _sets_in_portions(batches):
+            yield pa.array(found, pa.list_(pa.int64()))
 
     sets = (
         docs.select("text", F.xxhash64("text").alias("text_key"))
@@ -249,10 +270,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     shared = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
-    @F.pandas_udf(PREFIX)
-    def prefix(texts: pd.Series) -> pd.DataFrame:
-        rows = [prefix_of(found, *shared.value) for found in shingle_sets(texts)]
-        return pd.DataFrame(rows, columns=[field.split()[0] for field in PREFIX.split(", ")]).astype({"set_key": "Int64"})
+    @F.arrow_udf(PREFIX)
+    def prefix(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in _sets_in_portions(batches):
+            yield pa.array([dict(zip(PREFIX_KIND.names, prefix_of(found, *shared.value))) for found in sets], PREFIX_KIND)
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), prefix("text").alias("p"))
     prefixes = settle(keyed.select("doc_id", "text_key", "p.*"), "shingles")

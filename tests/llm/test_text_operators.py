@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snapgate.llm import bpe, language, quality, token_store, transcripts
+from snapgate.llm import bpe, language, quality, shingle_join, token_store, transcripts
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(TOKENIZERS, "byte_bpe_multi_50k.tiktoken")
@@ -95,6 +95,28 @@ def test_a_worker_holds_few_texts_at_once():
     assert max(sum(map(len, portion)) for portion in portions) <= token_store.PORTION
 
 
+def test_results_leave_a_worker_in_small_parts(codec):
+    texts = pa.array(["word " * 200_000, None, "end"] * 20)
+
+    def code(text):
+        ids = codec.encode(text or "")
+        return {"n_tokens": len(ids), "ids": np.array(ids, dtype="<u4").tobytes()}
+
+    parts = list(bpe._in_portions(iter([texts, texts[:2], texts[:0]]), code, bpe.CODE))
+    wanted = {text: code(text) for text in set(texts.to_pylist())}
+    assert [row for part in parts for row in part.to_pylist()] == [wanted[text] for text in [*texts.to_pylist(), *texts.to_pylist()[:2]]]
+    largest = max(len(row["ids"]) for row in wanted.values())
+    assert max(sum(len(row["ids"]) for row in part.to_pylist()) for part in parts) < bpe.PORTION + largest
+
+
+def test_shingle_sets_leave_a_worker_in_small_parts():
+    texts = [None, "", "a b", *(f"one two three four five {i}" for i in range(1000))]
+    parts = list(shingle_join._sets_in_portions(iter([pa.array(texts), pa.array(texts[:5])])))
+    assert max(map(len, parts)) <= shingle_join.PORTION
+    wanted = [found.tolist() for found in shingle_join.shingle_sets([*texts, *texts[:5]])]
+    assert [found.tolist() for part in parts for found in part] == wanted
+
+
 def _measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
