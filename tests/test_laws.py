@@ -114,7 +114,7 @@ def test_stamp_is_idempotent_and_keeps_content():
         assert X.stamp(once, "2024-07-01T12:00:00") == once
         assert X.revise_date(once) == "2024-07-01T12:00:00"
         assert once.startswith("<?xml")
-    assert "keep" in X.stamp(docs[2], "d") and "a=\"1\"" in X.stamp(docs[2], "d")
+    assert "keep" in X.stamp(docs[2], "d") and "a='1'" in X.stamp(docs[2], "d")
 
 
 def test_stream_jobs_equal_batch(spark, sf001):
